@@ -16,6 +16,7 @@ from fxlake.functions.json_fields import json_type, quote_fields_typed
 from fxlake.operators.series import BLOCK, OWN, series_blocks
 from fxlake.operators.timeblocks import TBLOCK, TOWN, time_blocks
 from fxlake.plans.fact import (
+    FACT_LINEAGE_SQL,
     SERIES_KEY,
     day_bucket,
     fact_from_staging,
@@ -26,6 +27,8 @@ from fxlake.plans.fact import (
 )
 from fxlake.plans.staging import (
     LINEAGE_COLUMNS,
+    STAGING_LINEAGE_SQL,
+    TYPED_RECORDS_SQL,
     STAGING_COLUMNS,
     dedupe_deliveries,
     staging_with_lineage,
@@ -448,16 +451,291 @@ def stale_series(raw: DataFrame, max_lag_days: float = 3.0) -> DataFrame:
                 .where(F.col("lag_days") > max_lag_days))
 
 
-def fact_for_period(raw: DataFrame, start: dt.datetime = dt.datetime(2025, 7, 1),
-                    end: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+def _ntz(value) -> Column:
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def fact_for_period(raw: DataFrame, start="2025-07-01 00:00:00",
+                    end="2026-01-01 00:00:00") -> DataFrame:
     """Fact rows quoted in [start, end), computed with the quotes before ``start``.
 
     Rows quoted at or after ``end`` (and rows without a quote time, which sort
     last) cannot change earlier rows' windows, so they are filtered out before
     the windows run.
     """
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo, hi = _ntz(start), _ntz(end)
     staged = staging_with_lineage(raw).where(F.col("quoted_at") < hi)
     fact = fact_from_staging(staged, sort=False)
     return fact.where(F.col("quote_id").isNotNull() & (F.col("quoted_at") >= lo))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what one analysis returns, over tables registered under
+# their own names; tests compare the Spark jobs with them.
+
+_TYPED = f"typed as ({TYPED_RECORDS_SQL})"
+_STAGING = f"staging as ({STAGING_LINEAGE_SQL})"
+_FACT = f"fact as ({FACT_LINEAGE_SQL})"
+_SERIES_ORDER = "quoted_at asc nulls last, inserted_at, load_id, source_file, row_pos"
+
+APPROX_TOP_CURRENCIES_SQL = f"""
+with {_TYPED}
+select row_number() over (order by n desc, currency)::int as rank, currency, n::double as est_rows
+from (select currency, count(*) as n from typed where currency is not null group by currency)
+order by n desc, currency limit 10
+"""
+
+QUOTE_TIME_ANOMALIES_SQL = f"""
+with {_TYPED}
+select * from (
+    select load_id, source_file, row_pos, currency, epoch,
+           case when epoch is null then 'missing'
+                when epoch >= 31536000000 then 'milliseconds'
+                when quoted_at > inserted_at then 'after_load' end as reason
+    from typed) flagged
+where reason is not null
+"""
+
+PAIR_CODE_COLLISIONS_SQL = f"""
+with {_TYPED}
+select quote_id, min(currency) as currency, min(quoted_at) as quoted_at,
+       list_sort(list(distinct codein_str) filter (where codein_str is not null)) as codeins,
+       count(*) as records
+from typed where quote_id is not null
+group by quote_id having count(distinct codein_str) >= 2
+"""
+
+QUOTE_CORRECTIONS_SQL = f"""
+with {_TYPED},
+ordered as (
+    select *,
+        first_value(bid) over (partition by quote_id order by inserted_at, load_id, source_file, row_pos
+            rows between unbounded preceding and unbounded following) as first_bid,
+        last_value(bid) over (partition by quote_id order by inserted_at, load_id, source_file, row_pos
+            rows between unbounded preceding and unbounded following) as latest_bid
+    from typed where quote_id is not null
+)
+select quote_id, min(currency) as currency, count(*) as deliveries,
+       count(distinct bid) as distinct_bids, min(first_bid) as first_bid,
+       min(latest_bid) as latest_bid, min(inserted_at) as first_loaded_at,
+       max(inserted_at) as latest_loaded_at
+from ordered group by quote_id having count(distinct bid) >= 2
+"""
+
+REDELIVERY_SUMMARY_SQL = f"""
+with {_TYPED},
+per_quote as (
+    select currency, quote_id, count(*) as n, count(distinct bid) as bids
+    from typed group by currency, quote_id
+)
+select currency, sum(n)::bigint as raw_rows, count(quote_id) as quotes,
+       coalesce(sum(n) filter (where quote_id is null), 0)::bigint as null_keys,
+       count(*) filter (where quote_id is not null and n > 1) as redelivered,
+       count(*) filter (where quote_id is not null and bids >= 2) as revised,
+       case when count(quote_id) > 0 then
+           (sum(n) - coalesce(sum(n) filter (where quote_id is null), 0)) / count(quote_id)
+       end::double as repeat_ratio
+from per_quote group by currency
+"""
+
+LATE_QUOTE_REPORT_SQL = f"""
+with {_TYPED},
+firsts as (
+    select quote_id, min(currency) as currency, min(quoted_at) as quoted_at,
+           min(inserted_at) as first_loaded_at
+    from typed where quote_id is not null and quoted_at is not null group by quote_id
+)
+select * from (
+    select quote_id, currency, quoted_at, first_loaded_at,
+           (epoch_us(first_loaded_at) - epoch_us(quoted_at)) / 3600000000.0 as delay_hours
+    from firsts) delays
+where delay_hours > 48
+"""
+
+CURRENCY_PAIR_CATALOG_SQL = f"""
+with {_TYPED}
+select currency, codein_str as codein, count(*) as rows, count(distinct quote_id) as quotes,
+       min(quoted_at) as first_quoted_at, max(quoted_at) as last_quoted_at,
+       coalesce(bool_or(exists (select 1 from pair_requests p
+                where p.active and p.pair = typed.currency || '-' || typed.codein_str)), false)
+           as requested
+from typed group by currency, codein_str
+"""
+
+REQUEST_COVERAGE_SQL = f"""
+with {_TYPED},
+pairs as (
+    select distinct pair, string_split(pair, '-')[1] as base, string_split(pair, '-')[2] as quote
+    from pair_requests
+    where active and len(string_split(pair, '-')) = 2
+      and length(string_split(pair, '-')[1]) > 0 and length(string_split(pair, '-')[2]) > 0
+)
+select p.pair, count(t.currency)::bigint as raw_rows, max(t.quoted_at) as last_quoted_at,
+       max(t.inserted_at) as last_loaded_at
+from pairs p left join typed t on t.currency = p.base and t.codein_str = p.quote
+group by p.pair
+"""
+
+PRICE_SANITY_VIOLATIONS_SQL = f"""
+with {_STAGING},
+keyed as (select * from staging where quote_id is not null)
+select quote_id, 'high_below_low' as rule, currency, quoted_at, bid, ask, high, low
+from keyed where high < low
+union all
+select quote_id, 'bid_outside_range', currency, quoted_at, bid, ask, high, low
+from keyed where bid < low or bid > high
+union all
+select quote_id, 'ask_below_bid', currency, quoted_at, bid, ask, high, low
+from keyed where ask < bid
+union all
+select quote_id, 'not_positive', currency, quoted_at, bid, ask, high, low
+from keyed where coalesce(bid <= 0, false) or coalesce(ask <= 0, false)
+"""
+
+BID_ASK_SPREAD_STATS_SQL = f"""
+with {_STAGING}
+select currency, date_trunc('month', quoted_at)::date as month, count(*) as quotes,
+       avg((ask - bid) / bid * 10000) as avg_spread_bps,
+       max((ask - bid) / bid * 10000) as max_spread_bps,
+       count(*) filter (where ask < bid) as inverted
+from staging where quoted_at is not null and ask is not null and bid > 0
+group by all
+"""
+
+DAILY_BID_OHLC_SQL = f"""
+with {_STAGING}
+select currency, quoted_at::date as day, arg_min(bid, quoted_at) as open_bid,
+       max(bid) as max_bid, min(bid) as min_bid, arg_max(bid, quoted_at) as close_bid,
+       count(*) as quotes
+from staging where currency is not null and quoted_at is not null and bid is not null
+group by all
+"""
+
+DAILY_CLOSE_FILLED_SQL = f"""
+with {_STAGING},
+daily as (
+    select currency, quoted_at::date as d, arg_max(bid, quoted_at) as close_bid, count(*) as n
+    from staging where currency is not null and quoted_at is not null and bid is not null
+    group by all
+),
+bounds as (select currency, min(d) as lo, max(d) as hi from daily group by currency),
+calendar as (
+    select currency, unnest(generate_series(lo, hi, interval 1 day))::date as day from bounds
+)
+select c.currency, c.day,
+       last_value(d.close_bid ignore nulls) over (partition by c.currency order by c.day
+           rows between unbounded preceding and current row) as close_bid,
+       d.d is null as filled, coalesce(d.n, 0)::bigint as quotes
+from calendar c left join daily d on d.currency = c.currency and d.d = c.day
+"""
+
+MONTHLY_COVERAGE_SQL = f"""
+with {_STAGING}
+select currency, date_trunc('month', quoted_at)::date as month, count(*) as quotes,
+       count(distinct quoted_at::date) as days_with_quotes,
+       min(quoted_at) as first_quoted_at, max(quoted_at) as last_quoted_at
+from staging where quoted_at is not null group by all
+"""
+
+BID_MOVING_AVERAGES_SQL = f"""
+with {_STAGING}
+select quote_id, currency, quoted_at, bid,
+       avg(bid) over (w rows between 6 preceding and current row) as avg_7,
+       avg(bid) over (w rows between 29 preceding and current row) as avg_30,
+       avg(bid) over (w rows between 89 preceding and current row) as avg_90
+from staging window w as (partition by currency order by {_SERIES_ORDER})
+"""
+
+ROLLING_VOLATILITY_30_SQL = f"""
+with {_FACT}
+select quote_id, currency, quoted_at, pct_change,
+       stddev_samp(pct_change) over (partition by currency order by {_SERIES_ORDER}
+           rows between 29 preceding and current row) as vol_30
+from fact
+"""
+
+SERIES_GAPS_SQL = f"""
+with {_STAGING},
+steps as (
+    select currency, lag(quoted_at) over (partition by currency order by {_SERIES_ORDER})
+               as gap_start, quoted_at as gap_end
+    from staging where currency is not null and quoted_at is not null
+)
+select * from (
+    select currency, gap_start, gap_end,
+           (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 as gap_hours
+    from steps where gap_start is not null) gaps
+where gap_hours > 96
+"""
+
+CALENDAR_7DAY_AVERAGE_SQL = f"""
+with {_STAGING}
+select quote_id, currency, quoted_at, bid,
+       avg(bid) over w as bid_avg_7d, count(bid) over w as quotes_7d
+from staging where quote_id is not null and quoted_at is not null
+window w as (partition by currency order by epoch_us(quoted_at)
+             range between 604799999999 preceding and current row)
+"""
+
+PREVIOUS_DAY_CHANGE_SQL = f"""
+with {_STAGING},
+rows_ as (
+    select *, quoted_at::date as d from staging
+    where quote_id is not null and quoted_at is not null and bid is not null
+),
+closes as (
+    select currency, d, lag(close_bid) over (partition by currency order by d) as prev_day_close
+    from (select currency, d, arg_max(bid, quoted_at) as close_bid from rows_ group by all)
+)
+select r.quote_id, r.currency, r.quoted_at, r.bid, c.prev_day_close,
+       case when c.prev_day_close <> 0 then (r.bid - c.prev_day_close) / c.prev_day_close * 100
+       end as pct_vs_prev_day
+from rows_ r join closes c on c.currency is not distinct from r.currency and c.d = r.d
+"""
+
+PCT_CHANGE_VS_SOURCE_SQL = f"""
+with {_FACT}
+select quote_id, currency, quoted_at, pct_change, source_pct_change,
+       pct_change - source_pct_change as diff
+from fact
+where quote_id is not null and pct_change is not null and source_pct_change is not null
+  and abs(pct_change - source_pct_change) > 0.01
+"""
+
+LATEST_QUOTE_PER_CURRENCY_SQL = f"""
+with {_FACT}
+select currency, quote_id, quoted_at, bid, ask, prev_bid, pct_change, bid_avg_7
+from fact where currency is not null and quoted_at is not null
+qualify row_number() over (partition by currency order by quoted_at desc) = 1
+"""
+
+LARGEST_MOVES_SQL = f"""
+with {_FACT}
+select row_number() over (order by abs(pct_change) desc, quote_id)::int as rank,
+       quote_id, currency, quoted_at, bid, prev_bid, pct_change
+from fact where quote_id is not null and pct_change is not null
+order by abs(pct_change) desc, quote_id limit 20
+"""
+
+STALE_SERIES_SQL = f"""
+with {_STAGING},
+lasts as (
+    select currency, max(quoted_at) as last_quoted_at from staging
+    where currency is not null and quoted_at is not null group by currency
+)
+select * from (
+    select currency, last_quoted_at,
+           (epoch_us((select max(last_quoted_at) from lasts)) - epoch_us(last_quoted_at))
+               / 86400000000.0 as lag_days
+    from lasts) lags
+where lag_days > 3
+"""
+
+FACT_FOR_PERIOD_SQL = f"""
+with {_FACT}
+select quote_id, currency, bid, prev_bid, pct_change, bid_avg_7, ask, high, low, quoted_at
+from fact
+where quote_id is not null and quoted_at >= TIMESTAMP '2025-07-01 00:00:00'
+  and quoted_at < TIMESTAMP '2026-01-01 00:00:00'
+"""

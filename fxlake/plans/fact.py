@@ -124,6 +124,25 @@ def fact_quotes(raw: DataFrame, dedupe: bool = True, strict: bool = False, sort:
                              block_rows=block_rows)
 
 
+def _fact_lineage_sql(staging_sql: str) -> str:
+    return f"""
+select quote_id, currency, bid, prev_bid,
+       case when prev_bid is not null
+            then case when prev_bid <> 0 then (bid - prev_bid) / prev_bid * 100 end
+            else 0 end as pct_change,
+       bid_avg_7, ask, high, low, quoted_at, source_pct_change,
+       inserted_at, load_id, source_file, row_pos
+from (
+    select *,
+           lag(bid) over w as prev_bid,
+           avg(bid) over (w rows between 6 preceding and current row) as bid_avg_7
+    from ({staging_sql}) staged
+    window w as (partition by currency
+                 order by quoted_at asc nulls last, inserted_at, load_id, source_file, row_pos)
+) windowed
+"""
+
+
 def _fact_sql(staging_sql: str) -> str:
     return f"""
 select quote_id, currency, bid, prev_bid,
@@ -146,5 +165,8 @@ order by currency asc nulls last, quoted_at desc nulls first
 # DuckDB SQL: the fact model over the deduplicated staging rows.
 FACT_QUOTES_SQL = _fact_sql(STAGING_LINEAGE_SQL)
 
+# DuckDB SQL: unsorted fact rows with the feed's percent change and the kept lineage.
+FACT_LINEAGE_SQL = _fact_lineage_sql(STAGING_LINEAGE_SQL)
+
 # DuckDB SQL: the fact model over every raw delivery.
 FACT_QUOTES_AS_CODED_SQL = _fact_sql(TYPED_RECORDS_SQL)

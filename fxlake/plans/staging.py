@@ -132,7 +132,7 @@ def unparseable_fields(raw: DataFrame) -> DataFrame:
 # DuckDB SQL over a table named raw_quotes: every raw row typed, with lineage.
 TYPED_RECORDS_SQL = r"""
 with parsed as (
-    select load_id, source_file, content_hash, row_pos, inserted_at,
+    select load_id, source_file, content_hash, row_pos, inserted_at, raw_data,
            case when json_valid(raw_data) and json_type(raw_data) = 'OBJECT'
                 then raw_data::json end as j
     from raw_quotes
@@ -140,6 +140,8 @@ with parsed as (
     select *,
            json_extract_string(j, '$."code"') as currency,
            json_extract_string(j, '$."codein"') as codein_text,
+           case when json_type(j, '$."codein"') = 'VARCHAR'
+                then json_extract_string(j, '$."codein"') end as codein_str,
            json_extract_string(j, '$."high"') as high_t,
            json_extract_string(j, '$."low"') as low_t,
            json_extract_string(j, '$."varBid"') as varbid_t,
@@ -149,7 +151,8 @@ with parsed as (
            json_extract_string(j, '$."timestamp"') as ts_t
     from parsed
 ), typed as (
-    select load_id, source_file, content_hash, row_pos, inserted_at, currency, codein_text,
+    select load_id, source_file, content_hash, row_pos, inserted_at, raw_data, currency,
+        codein_text, codein_str,
         case when regexp_full_match(high_t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') then try_cast(high_t as double) end as high,
         case when regexp_full_match(low_t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') then try_cast(low_t as double) end as low,
         case when regexp_full_match(varbid_t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') then try_cast(varbid_t as double) end as bid_change,
@@ -163,7 +166,8 @@ select md5(currency || '-' || cast(epoch as varchar)) as quote_id,
        currency, high, low, bid_change, source_pct_change, bid, ask,
        case when epoch between -62135596800 and 253402300799
             then make_timestamp(epoch * 1000000) end as quoted_at,
-       epoch, codein_text, load_id, source_file, content_hash, row_pos, inserted_at
+       epoch, codein_text, codein_str, load_id, source_file, content_hash, row_pos,
+       inserted_at, raw_data
 from typed
 """
 

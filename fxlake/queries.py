@@ -10,9 +10,7 @@ checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fxlake.functions.keys import split_pair
 from fxlake.plans import analytics, quality, raw_audit
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
@@ -203,9 +201,7 @@ def prune_superseded_raw(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ fetching and landing
 
 def validate_pair_requests(spark: SparkSession, folder: str) -> DataFrame:
-    req = read_table(spark, folder, "pair_requests")
-    return req.select("request_id", "pair", split_pair(F.col("pair")).alias("_p")) \
-              .select("request_id", "pair", "_p.valid", "_p.base", "_p.quote")
+    return endpoint.validate_requests(read_table(spark, folder, "pair_requests"))
 
 
 def repair_response_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,12 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int =
                     .mapInPandas(run, RESPONSE_SCHEMA))
 
 
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Every request line with its pair judged and split (text kept exactly)."""
+    return (requests.select("request_id", "pair", split_pair(F.col("pair")).alias("_p"))
+                    .select("request_id", "pair", "_p.valid", "_p.base", "_p.quote"))
+
+
 def with_document(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``doc`` (NULL unless an array or object) and pair parts."""
     doc = F.try_parse_json("body")
@@ -138,3 +144,29 @@ def landing_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
         "status", reason.alias("reason"),
         F.when(reason.isNull(), F.size(recs).cast("bigint")).alias("records"),
         F.when(reason.isNull(), content).alias("content"))
+
+
+
+# DuckDB SQL over pair_requests: every request line judged and split.
+VALIDATE_PAIR_REQUESTS_SQL = """
+select request_id, pair, valid,
+       case when valid then parts[1] end as base, case when valid then parts[2] end as quote
+from (
+    select request_id, pair, string_split(pair, '-') as parts,
+           coalesce(len(string_split(pair, '-')) = 2 and length(string_split(pair, '-')[1]) > 0
+                    and length(string_split(pair, '-')[2]) > 0, false) as valid
+    from pair_requests) judged
+"""
+
+# DuckDB SQL over api_responses: responses that cannot be landed.
+FAILED_FETCH_REPORT_SQL = """
+select response_id, pair, requested_at, status, reason, latest from (
+    select response_id, pair, requested_at, status,
+           case when status <> 200 then 'status'
+                when not (json_valid(body) and json_type(body) in ('ARRAY', 'OBJECT'))
+                then 'bad_body' end as reason,
+           row_number() over (partition by pair order by requested_at desc, response_id desc) = 1
+               as latest
+    from api_responses) judged
+where reason is not null
+"""

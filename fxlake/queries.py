@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.plans import analytics, quality, raw_audit
+from fxlake.plans import analytics, export, incremental, quality, raw_audit, refresh
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
 from fxlake.sources import endpoint, landing
+from fxlake.session import new_work_dir
 from fxlake.sources.tables import read_table
 
 
@@ -228,3 +229,38 @@ def landing_file_actions(spark: SparkSession, folder: str) -> DataFrame:
 def load_landing_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return landing.incremental_rows(read_table(spark, folder, "landing_files"),
                                     _raw(spark, folder))
+
+
+# ------------------------------------------------------------ jobs that write tables
+
+def fetch_and_land_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "landing")
+    landed = refresh.fetch_and_land(read_table(spark, folder, "pair_requests"),
+                                    read_table(spark, folder, "api_responses"),
+                                    f"{work}/landing", strict=False,
+                                    skipped_path=f"{work}/skipped")
+    return landed
+
+
+def daily_quote_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "refresh")
+    return refresh.daily_refresh(read_table(spark, folder, "pair_requests"),
+                                 read_table(spark, folder, "api_responses"),
+                                 _raw(spark, folder), _rules(spark, folder), work,
+                                 strict=False, fail_on_checks=False)
+
+
+def export_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "fact-export")
+    export.export_fact_partitioned(_fact_quotes(_raw(spark, folder), sort=False), work)
+    return export.read_fact_export(spark, work)
+
+
+def merge_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "staging-upsert")
+    return incremental.merge_staging_upsert(_raw(spark, folder), work, loads_per_batch=250)
+
+
+def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "fact-refresh")
+    return incremental.fact_incremental_refresh(_raw(spark, folder), work, loads_per_batch=250)

@@ -24,13 +24,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxlake.session import checkpoint_root
+
 BLOCK = "_series_block"
 OWN = "_series_own"
 _BUCKET = "_series_bucket"
 
 
 def series_blocks(df: DataFrame, keys: Sequence[str], bucket: Column, overlap: int,
-                  block_rows: int = 2_000_000) -> DataFrame:
+                  block_rows: int = 2_000_000, materialize: bool = True) -> DataFrame:
     """Rows of ``df`` assigned to blocks, with copies of each block's predecessors.
 
     Adds ``_series_block`` (block number within the series) and ``_series_own``
@@ -38,11 +40,17 @@ def series_blocks(df: DataFrame, keys: Sequence[str], bucket: Column, overlap: i
     along the series order. A window partitioned by ``keys + [_series_block]``,
     ordered by the series order, and reaching at most ``overlap`` rows back is
     exact on the rows where ``_series_own`` is true.
+
+    The input is read twice (bucket counts, then the rows). With
+    ``materialize`` it is checkpointed first, so whatever produced it (for
+    quotes, parsing raw JSON) runs once, and the lineage is cut.
     """
     if overlap < 0:
         raise ValueError("overlap must be >= 0")
     if block_rows < 1:
         raise ValueError("block_rows must be >= 1")
+    if materialize:
+        df = checkpointed(df)
     tagged = df.withColumn(_BUCKET, bucket)
     key_cols = list(keys)
     in_series = Window.partitionBy(*key_cols)
@@ -77,3 +85,9 @@ def series_blocks(df: DataFrame, keys: Sequence[str], bucket: Column, overlap: i
     out_cols = [c for c in df.columns]
     return (joined.select(*out_cols, F.explode(targets).alias("_t"))
                   .select(*out_cols, F.col("_t.b").alias(BLOCK), F.col("_t.o").alias(OWN)))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

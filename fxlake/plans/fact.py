@@ -54,7 +54,8 @@ def day_bucket() -> Column:
 
 
 def series_windows(staged: DataFrame, metrics: dict[str, Column], reach: int,
-                   blocked: bool = True, block_rows: int = 2_000_000) -> DataFrame:
+                   blocked: bool = True, block_rows: int = 2_000_000,
+                   materialize: bool = True) -> DataFrame:
     """Add window ``metrics`` over each currency's series.
 
     ``metrics`` are built from ``series_window()``; ``reach`` is how many rows
@@ -63,7 +64,7 @@ def series_windows(staged: DataFrame, metrics: dict[str, Column], reach: int,
     """
     if blocked:
         rows = series_blocks(staged, [SERIES_KEY], day_bucket(), overlap=reach,
-                             block_rows=block_rows)
+                             block_rows=block_rows, materialize=materialize)
         out = rows.select("*", *[m.alias(n) for n, m in metrics.items()])
         return out.where(F.col(OWN)).drop(BLOCK, OWN)
     return staged.select("*", *[m.alias(n) for n, m in metrics.items()])
@@ -93,13 +94,14 @@ def pct_change(value: Column, previous: Column, strict: bool = False) -> Column:
 
 def fact_from_staging(staged: DataFrame, strict: bool = False, sort: bool = True,
                       blocked: bool = True, block_rows: int = 2_000_000,
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), materialize: bool = True) -> DataFrame:
     """Fact rows from staging rows that carry lineage columns."""
     metrics = {
         "prev_bid": F.lag("bid").over(series_window(blocked)),
         "bid_avg_7": trailing_mean("bid", 7, blocked),
     }
-    rows = series_windows(staged, metrics, reach=6, blocked=blocked, block_rows=block_rows)
+    rows = series_windows(staged, metrics, reach=6, blocked=blocked, block_rows=block_rows,
+                          materialize=materialize)
     fact = rows.select(
         "quote_id", "currency", "bid", "prev_bid",
         pct_change(F.col("bid"), F.col("prev_bid"), strict).alias("pct_change"),

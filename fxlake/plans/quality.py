@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.operators import checks
+from fxlake.operators.series import checkpointed
 from fxlake.plans.fact import FACT_COLUMNS, FACT_QUOTES_AS_CODED_SQL, FACT_QUOTES_SQL, fact_from_staging
 from fxlake.plans.staging import (
     STAGING_COLUMNS,
@@ -22,11 +23,15 @@ from fxlake.plans.staging import (
 
 
 def models(raw: DataFrame, dedupe: bool = True, strict: bool = False) -> dict[str, DataFrame]:
-    """The staging and fact models over ``raw``, sharing one staging plan."""
-    staged = staging_with_lineage(raw, dedupe=dedupe, strict=strict)
+    """The staging and fact models over ``raw``, sharing one materialized staging.
+
+    Every check and the fact read the staging rows, so they are computed once
+    and checkpointed rather than re-parsed from raw JSON by each consumer.
+    """
+    staged = checkpointed(staging_with_lineage(raw, dedupe=dedupe, strict=strict))
     return {
         "staging": staged.select(*STAGING_COLUMNS),
-        "fact": fact_from_staging(staged, strict=strict, sort=False),
+        "fact": fact_from_staging(staged, strict=strict, sort=False, materialize=False),
     }
 
 

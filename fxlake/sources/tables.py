@@ -21,7 +21,20 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` by its logical name."""
-    return read_versioned(spark, table_path(folder, name))
+    return spread(read_versioned(spark, table_path(folder, name)))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores.
+
+    A small table stored as one row group is read by a single task, which
+    then also parses every record. Large tables have many splits and are
+    returned unchanged, so this never adds a shuffle where it is not cheap.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
 
 
 def _fs(spark: SparkSession, path: str):

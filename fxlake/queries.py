@@ -15,8 +15,10 @@ from fxlake.plans import analytics, export, incremental, quality, raw_audit, ref
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
 from fxlake.sources import endpoint, landing
+from fxlake.operators import checks
 from fxlake.session import new_work_dir
-from fxlake.sources.tables import read_table
+from fxlake.sources.tables import read_table, read_versioned
+from fxlake.streaming import jobs as streaming
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,3 +266,55 @@ def merge_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "fact-refresh")
     return incremental.fact_incremental_refresh(_raw(spark, folder), work, loads_per_batch=250)
+
+
+# ------------------------------------------------------------ streaming jobs
+
+def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.table_stream(spark, folder, "raw_quotes")
+
+
+def stream_raw_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-staging")
+    streaming.stream_raw_to_staging(_raw_stream(spark, folder), work)
+    return incremental.read_staging_table(spark, f"{work}/staging")
+
+
+def stream_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-fact")
+    streaming.stream_fact_refresh(_raw_stream(spark, folder), work)
+    return incremental.read_fact_table(spark, f"{work}/fact")
+
+
+def stream_latest_quote(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-latest")
+    streaming.stream_latest_quote(_raw_stream(spark, folder), work)
+    return read_versioned(spark, f"{work}/latest") \
+        .select("currency", "quote_id", "quoted_at", "bid", "ask")
+
+
+def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-checks")
+    rules = checks.load_rules(_rules(spark, folder))
+    streaming.stream_check_counts(_raw_stream(spark, folder), rules, work)
+    return read_versioned(spark, f"{work}/counts")
+
+
+def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-monitor")
+    streaming.stream_load_monitor(_raw_stream(spark, folder), work)
+    return read_versioned(spark, f"{work}/monitor") \
+        .select("load_id", "source_file", "content_hash", "inserted_at", "rows", "positions")
+
+
+def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-arrivals")
+    streaming.stream_arrivals_per_hour(_raw_stream(spark, folder), work)
+    return streaming.read_arrivals(spark, work)
+
+
+def stream_landing_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-landing")
+    files = streaming.table_stream(spark, folder, "landing_files")
+    streaming.stream_landing_to_raw(files, _raw(spark, folder), work)
+    return streaming.read_stream_loads(spark, work)

@@ -400,6 +400,62 @@ def previous_day_change(raw: DataFrame) -> DataFrame:
                          pct.alias("pct_vs_prev_day"))
 
 
+# ---------------------------------------------------------------- forecasts
+
+FORECAST_MODELS = ("naive", "ma7", "drift")
+
+
+def bid_forecast_next_quote(raw: DataFrame, block_rows: int = 2_000_000) -> DataFrame:
+    """Forecast every quote's bid from the quotes before it, and score the forecast.
+
+    Over deduplicated quotes with currency, quote time and bid, in series
+    order. Three one-step-ahead forecasts use only earlier quotes:
+
+    * ``naive``: the previous bid;
+    * ``ma7``: the mean of the previous seven bids;
+    * ``drift``: the previous bid plus the mean step over the last seven steps.
+
+    ``error_*`` is the actual bid minus the forecast; forecasts (and errors)
+    are NULL while a currency has too little history.
+    """
+    staged = staging_with_lineage(raw).where(F.col("currency").isNotNull()
+                                             & F.col("quoted_at").isNotNull()
+                                             & F.col("bid").isNotNull())
+    w = series_window(True)
+    last = F.lag("bid", 1).over(w)
+    metrics = {
+        "forecast_naive": last,
+        "forecast_ma7": F.when(F.count("bid").over(w.rowsBetween(-7, -1)) == 7,
+                               F.avg("bid").over(w.rowsBetween(-7, -1))),
+        "forecast_drift": last + (last - F.lag("bid", 8).over(w)) / 7,
+    }
+    rows = series_windows(staged, metrics, reach=8, block_rows=block_rows)
+    errors = [(F.col("bid") - F.col(f"forecast_{m}")).alias(f"error_{m}") for m in FORECAST_MODELS]
+    return rows.select("quote_id", "currency", "quoted_at", "bid",
+                       *[f"forecast_{m}" for m in FORECAST_MODELS], *errors)
+
+
+def bid_forecast_accuracy(raw: DataFrame) -> DataFrame:
+    """Per currency: how well each forecast of ``bid_forecast_next_quote`` did.
+
+    ``scored`` counts quotes with all three forecasts; mean absolute and root
+    mean squared errors are over those quotes, and ``best_model`` has the
+    lowest mean absolute error (ties to the simpler model).
+    """
+    scored = bid_forecast_next_quote(raw).where(
+        F.col("forecast_naive").isNotNull() & F.col("forecast_ma7").isNotNull()
+        & F.col("forecast_drift").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("scored")]
+    for m in FORECAST_MODELS:
+        aggs.append(F.avg(F.abs(F.col(f"error_{m}"))).alias(f"mae_{m}"))
+        aggs.append(F.sqrt(F.avg(F.col(f"error_{m}") * F.col(f"error_{m}"))).alias(f"rmse_{m}"))
+    out = scored.groupBy("currency").agg(*aggs)
+    best = F.when((F.col("mae_naive") <= F.col("mae_ma7"))
+                  & (F.col("mae_naive") <= F.col("mae_drift")), F.lit("naive")) \
+            .when(F.col("mae_ma7") <= F.col("mae_drift"), F.lit("ma7")).otherwise(F.lit("drift"))
+    return out.withColumn("best_model", best)
+
+
 # ---------------------------------------------------------------- fact views
 
 def pct_change_vs_source(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
@@ -739,3 +795,24 @@ from fact
 where quote_id is not null and quoted_at >= TIMESTAMP '2025-07-01 00:00:00'
   and quoted_at < TIMESTAMP '2026-01-01 00:00:00'
 """
+
+BID_FORECAST_NEXT_QUOTE_SQL = f"""
+with {_STAGING},
+series as (
+    select * from staging
+    where currency is not null and quoted_at is not null and bid is not null
+),
+f as (
+    select quote_id, currency, quoted_at, bid,
+           lag(bid, 1) over w as forecast_naive,
+           case when count(bid) over (w rows between 7 preceding and 1 preceding) = 7
+                then avg(bid) over (w rows between 7 preceding and 1 preceding) end
+               as forecast_ma7,
+           lag(bid, 1) over w + (lag(bid, 1) over w - lag(bid, 8) over w) / 7 as forecast_drift
+    from series
+    window w as (partition by currency order by {_SERIES_ORDER})
+)
+select *, bid - forecast_naive as error_naive, bid - forecast_ma7 as error_ma7,
+       bid - forecast_drift as error_drift
+from f
+"""

@@ -175,6 +175,14 @@ def fact_for_period(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fact_for_period(_raw(spark, folder))
 
 
+def bid_forecast_next_quote(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bid_forecast_next_quote(_raw(spark, folder))
+
+
+def bid_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bid_forecast_accuracy(_raw(spark, folder))
+
+
 # ------------------------------------------------------------ raw table audits
 
 def unparseable_raw_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +271,11 @@ def merge_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_staging_upsert(_raw(spark, folder), work, loads_per_batch=250)
 
 
+def fact_as_of_each_load(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "fact-history")
+    return incremental.fact_as_of_each_load(_raw(spark, folder), work, loads_per_batch=100)
+
+
 def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "fact-refresh")
     return incremental.fact_incremental_refresh(_raw(spark, folder), work, loads_per_batch=250)

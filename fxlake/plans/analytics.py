@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.json_fields import json_type, quote_fields_typed
-from fxlake.operators.series import BLOCK, OWN, series_blocks
+from fxlake.operators.series import OWN, checkpointed, series_blocks
 from fxlake.operators.timeblocks import TBLOCK, TOWN, time_blocks
 from fxlake.plans.fact import (
     FACT_LINEAGE_SQL,
@@ -382,11 +382,17 @@ def calendar_7day_average(raw: DataFrame, days: int = 7, block_days: int = 28) -
 
 
 def previous_day_change(raw: DataFrame) -> DataFrame:
-    """Per quote, percent change against the close of the currency's previous quoted day."""
+    """Per quote, percent change against the close of the currency's previous quoted day.
+
+    Daily closes (one row per currency and day) get the previous quoted day's
+    close with a window over days, then join back to the quotes; the quotes
+    are materialized once because both sides read them.
+    """
     staged = staging_with_lineage(raw)
-    rows = (staged.where(F.col("quote_id").isNotNull() & F.col("quoted_at").isNotNull()
-                         & F.col("bid").isNotNull())
-                  .withColumn("_day", F.col("quoted_at").cast("date")))
+    rows = checkpointed(staged.where(F.col("quote_id").isNotNull()
+                                     & F.col("quoted_at").isNotNull() & F.col("bid").isNotNull())
+                              .select("quote_id", "currency", "quoted_at", "bid")
+                              .withColumn("_day", F.col("quoted_at").cast("date")))
     closes = (rows.groupBy("currency", "_day")
                   .agg(F.max_by("bid", "quoted_at").alias("_close")))
     prev = F.lag("_close").over(Window.partitionBy("currency").orderBy("_day"))
@@ -499,7 +505,9 @@ def stale_series(raw: DataFrame, max_lag_days: float = 3.0) -> DataFrame:
     """Currencies whose newest quote lags the newest quote overall by over ``max_lag_days``."""
     staged = staging_with_lineage(raw).where(F.col("currency").isNotNull()
                                              & F.col("quoted_at").isNotNull())
-    last = staged.groupBy("currency").agg(F.max("quoted_at").alias("last_quoted_at"))
+    # One row per currency, materialized so the overall maximum does not recompute staging.
+    last = checkpointed(staged.groupBy("currency")
+                              .agg(F.max("quoted_at").alias("last_quoted_at")))
     as_of = last.select(F.max("last_quoted_at")).scalar()
     lag_days = F.timestamp_diff("MICROSECOND", F.col("last_quoted_at"), as_of) \
         / F.lit(float(_MICROS_PER_DAY))

@@ -17,7 +17,7 @@ from fxlake.plans.staging import staging_quotes as _staging_quotes
 from fxlake.sources import endpoint, landing
 from fxlake.operators import checks
 from fxlake.session import new_work_dir
-from fxlake.sources.tables import read_table, read_versioned
+from fxlake.sources.tables import publish_view, read_table, read_versioned
 from fxlake.streaming import jobs as streaming
 
 
@@ -32,7 +32,7 @@ def _rules(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ models and checks
 
 def staging_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return _staging_quotes(_raw(spark, folder))
+    return publish_view(_staging_quotes(_raw(spark, folder)), "staging_quotes")
 
 
 def staging_quotes_as_coded(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def staging_quotes_as_coded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    return _fact_quotes(_raw(spark, folder))
+    return publish_view(_fact_quotes(_raw(spark, folder)), "fact_quotes")
 
 
 def fact_quotes_as_coded(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,13 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL as the temporary view ``name`` and return it.
+
+    Readers then query the model by name (``spark.table(name)`` or SQL); to
+    publish a materialized copy, write it with ``replace_table``.
+    """
+    df.createOrReplaceTempView(name)
+    return df

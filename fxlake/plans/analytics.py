@@ -521,7 +521,7 @@ def _ntz(value) -> Column:
 
 
 def fact_for_period(raw: DataFrame, start="2025-07-01 00:00:00",
-                    end="2026-01-01 00:00:00") -> DataFrame:
+                    end="2026-01-01 00:00:00", keep=()) -> DataFrame:
     """Fact rows quoted in [start, end), computed with the quotes before ``start``.
 
     Rows quoted at or after ``end`` (and rows without a quote time, which sort
@@ -530,7 +530,7 @@ def fact_for_period(raw: DataFrame, start="2025-07-01 00:00:00",
     """
     lo, hi = _ntz(start), _ntz(end)
     staged = staging_with_lineage(raw).where(F.col("quoted_at") < hi)
-    fact = fact_from_staging(staged, sort=False)
+    fact = fact_from_staging(staged, sort=False, keep=tuple(keep))
     return fact.where(F.col("quote_id").isNotNull() & (F.col("quoted_at") >= lo))
 
 

@@ -40,6 +40,11 @@ def quality_check_report(raw: DataFrame, rules: DataFrame, dedupe: bool = True)
     return checks.check_report(models(raw, dedupe=dedupe), checks.load_rules(rules))
 
 
+def run_checks(raw: DataFrame, rules: DataFrame, report_path: str, dedupe: bool = True) -> list:
+    """Write the check report to ``report_path``, then fail if any rule failed."""
+    return checks.enforce(quality_check_report(raw, rules, dedupe=dedupe), report_path)
+
+
 def check_unique_quote_ids(raw: DataFrame) -> DataFrame:
     """quote_id values occurring more than once in the as-coded staging model, with counts."""
     staged = staging_with_lineage(raw, dedupe=False)

@@ -91,3 +91,45 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's checkpoint folder and read back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def series_metrics(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
+                   metrics, reach: int, block_rows: int = 2_000_000,
+                   materialize: bool = True) -> DataFrame:
+    """Add window metrics over each series of ``keys`` in ``order``, in parallel blocks.
+
+    ``metrics`` maps output names to functions of the series window (a
+    ``Window`` already partitioned and ordered), e.g.
+    ``{"prev": lambda w: F.lag("bid").over(w)}``; ``reach`` is how many rows
+    back the widest of them looks, and ``bucket`` a coarse column that never
+    decreases along ``order`` (for time series, the day).
+    """
+    from pyspark.sql import Window
+
+    rows = series_blocks(df, keys, bucket, overlap=reach, block_rows=block_rows,
+                         materialize=materialize)
+    w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    out = rows.select("*", *[fn(w).alias(name) for name, fn in metrics.items()])
+    return out.where(F.col(OWN)).drop(BLOCK, OWN)
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                   bucket: Column, out: str = "previous", **kw) -> DataFrame:
+    """The preceding row's ``value`` within each series; NULL on the first row.
+
+    NULL values are not skipped: a NULL in the preceding row gives NULL.
+    """
+    return series_metrics(df, keys, order, bucket, {out: lambda w: F.lag(value).over(w)},
+                          reach=1, **kw)
+
+
+def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str,
+                   n: int, bucket: Column, out: str | None = None, **kw) -> DataFrame:
+    """Mean of the non-NULL ``value`` over each row and the ``n - 1`` rows before it.
+
+    Early rows use the rows they have; NULLs take a slot but are not averaged.
+    """
+    name = out or f"{value}_avg_{n}"
+    return series_metrics(
+        df, keys, order, bucket,
+        {name: lambda w: F.avg(value).over(w.rowsBetween(-(n - 1), 0))}, reach=n - 1, **kw)

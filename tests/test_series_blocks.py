@@ -79,3 +79,19 @@ def test_registered_windows_on_odd_rows(spark, data_root):
         for u, v in zip(x, y):
             assert (u == v) or (abs(u - v) < 1e-9 * max(1.0, abs(v)))
     assert series_gaps(raw, block_rows=50).count() == series_gaps(raw).count()
+
+
+def test_generic_series_operators(spark):
+    from fxlake.operators.series import moving_average, previous_value
+    # Made-up readings of two sensors, one value missing.
+    df = spark.createDataFrame(
+        [("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("b", 1, 10.0), ("b", 2, 20.0)],
+        "k STRING, t INT, v DOUBLE")
+    prev = previous_value(df, ["k"], [F.col("t")], "v", F.col("t"), block_rows=1,
+                          materialize=False)
+    assert sorted((r["k"], r["t"], r["previous"]) for r in prev.collect()) == [
+        ("a", 1, None), ("a", 2, 1.0), ("a", 3, None), ("b", 1, None), ("b", 2, 10.0)]
+    avg = moving_average(df, ["k"], [F.col("t")], "v", 2, F.col("t"), block_rows=1,
+                         materialize=False)
+    assert sorted((r["k"], r["t"], r["v_avg_2"]) for r in avg.collect()) == [
+        ("a", 1, 1.0), ("a", 2, 1.0), ("a", 3, 3.0), ("b", 1, 10.0), ("b", 2, 15.0)]

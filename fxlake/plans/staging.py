@@ -112,7 +112,7 @@ def unparseable_fields(raw: DataFrame) -> DataFrame:
     nor a string holding a decimal number; the quote time must be an integer.
     ``value`` is the offending JSON value as compact JSON text.
     """
-    from fxlake.functions.json_fields import quote_fields_typed
+    from fxlake.functions.json_fields import json_type, quote_fields_typed
 
     fields = list(PRICE_FIELDS) + ["timestamp"]
     rec_text = quote_fields(F.col("raw_data"))
@@ -122,8 +122,9 @@ def unparseable_fields(raw: DataFrame) -> DataFrame:
         text = rec_text[f]
         parsed = integer_or_null(text) if f == "timestamp" else decimal_or_null(text)
         bad = text.isNotNull() & parsed.isNull()
-        checks.append(F.when(bad, F.struct(F.lit(f).alias("field"),
-                                           F.to_json(rec_json[f]).alias("value"))))
+        # Strings are re-quoted; other values keep their own compact text and key order.
+        value = F.when(json_type(rec_json[f]) == "string", F.to_json(rec_json[f])).otherwise(text)
+        checks.append(F.when(bad, F.struct(F.lit(f).alias("field"), value.alias("value"))))
     found = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (raw.select("load_id", "source_file", "row_pos", F.explode(found).alias("_bad"))
                .select("load_id", "source_file", "row_pos", "_bad.field", "_bad.value"))

@@ -137,3 +137,14 @@ def test_empty_raw_table(spark):
     raw = raw_rows(spark, []).where(F.lit(False))
     assert staging_quotes(raw).count() == 0
     assert fact_quotes(raw).count() == 0
+
+
+def test_unparseable_fields_keep_their_text(spark):
+    from fxlake.plans.staging import unparseable_fields
+    recs = [quote("USD", "1704067200", {"b": 1, "a": [2]}, ask="1"),
+            quote("USD", "1.5", "x", ask="1"), quote("USD", "1704067200", True, ask="1"),
+            quote("USD", "1704067200", "1e3", ask="1")]
+    rows = sorted((r["row_pos"], r["field"], r["value"])
+                  for r in unparseable_fields(raw_rows(spark, recs)).collect())
+    assert rows == [(0, "bid", '{"b":1,"a":[2]}'), (1, "bid", '"x"'), (1, "timestamp", '"1.5"'),
+                    (2, "bid", "true")]

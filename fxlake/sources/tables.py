@@ -24,16 +24,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_versioned(spark, table_path(folder, name)))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
+# Largest scan (estimated bytes) that ``spread`` may redistribute.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan with fewer splits than cores over all cores.
 
     A small table stored as one row group is read by a single task, which
-    then also parses every record. Large tables have many splits and are
-    returned unchanged, so this never adds a shuffle where it is not cheap.
+    then also parses every record. Only scans estimated under ``max_bytes``
+    are redistributed, where the extra shuffle is cheap; larger tables are
+    returned unchanged and keep their own splits.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    if size > max_bytes:
+        return df
     return df.repartition(want)
 
 

@@ -40,7 +40,7 @@ def spread(df: DataFrame, min_partitions: int | None = None,
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size > max_bytes:
         return df
     return df.repartition(want)

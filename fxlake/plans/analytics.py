@@ -462,6 +462,57 @@ def bid_forecast_accuracy(raw: DataFrame) -> DataFrame:
     return out.withColumn("best_model", best)
 
 
+# ---------------------------------------------------------------- cross rates
+
+def cross_rates(raw: DataFrame, base: str = "EUR", quote: str = "USD",
+                via: str = "BRL") -> DataFrame:
+    """Cross rate ``base``/``quote`` from two series quoted in ``via``.
+
+    Over deduplicated quotes with codein ``via``, a quote time and a positive
+    bid. For every ``base`` quote, the ``quote`` series' latest quote at or
+    before it (an as-of match) gives ``cross_bid = base_bid / quote_bid`` and
+    the match's age in seconds; without an earlier ``quote`` quote the match
+    columns are NULL.
+
+    The as-of match runs per UTC day: a window over each day's rows of both
+    series finds the match within the day, and a small one-row-per-day table
+    of the ``quote`` series' last quote supplies it from earlier days. No
+    task holds more than one day of the two series.
+    """
+    typed = dedupe_deliveries(type_records(raw))
+    rows = typed.where(F.col("currency").isin(base, quote) & (F.col("codein_text") == via)
+                       & F.col("quoted_at").isNotNull() & (F.col("bid") > 0))
+    rows = checkpointed(rows.select(
+        "quote_id", "currency", "bid", "quoted_at", *LINEAGE_COLUMNS,
+        F.col("quoted_at").cast("date").alias("_day"),
+        (F.col("currency") == quote).alias("_is_quote")))
+    match = F.struct(F.col("quoted_at").alias("t"), F.col("bid").alias("bid"),
+                     F.col("quote_id").alias("id"))
+    in_day = (Window.partitionBy("_day")
+                    .orderBy("quoted_at", F.col("_is_quote").desc(),
+                             *[F.col(c) for c in LINEAGE_COLUMNS])
+                    .rowsBetween(Window.unboundedPreceding, 0))
+    same_day = F.last(F.when(F.col("_is_quote"), match), ignorenulls=True).over(in_day)
+    tagged = rows.select("*", same_day.alias("_same"))
+    daily_last = (rows.where(F.col("_is_quote")).groupBy("_day")
+                      .agg(F.max_by(match, F.struct("quoted_at", *LINEAGE_COLUMNS))
+                           .alias("_last")))
+    # One row per quoted day (a calendar-sized table): the last quote of the
+    # latest earlier day, for base quotes with no match earlier on their own day.
+    days = rows.select("_day").distinct().join(daily_last, "_day", "left")
+    earlier = F.last("_last", ignorenulls=True).over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    carried = days.select(F.col("_day").alias("_d"), earlier.alias("_prev"))
+    base_rows = tagged.where(~F.col("_is_quote"))
+    joined = base_rows.join(carried, base_rows["_day"] == carried["_d"], "left")
+    m = F.coalesce(F.col("_same"), F.col("_prev"))
+    return joined.select(
+        "quoted_at", F.col("quote_id").alias("base_quote_id"), F.col("bid").alias("base_bid"),
+        m["id"].alias("quote_quote_id"), m["bid"].alias("quote_bid"),
+        m["t"].alias("quote_quoted_at"), (F.col("bid") / m["bid"]).alias("cross_bid"),
+        F.timestamp_diff("SECOND", m["t"], F.col("quoted_at")).alias("lag_seconds"))
+
+
 # ---------------------------------------------------------------- fact views
 
 def pct_change_vs_source(raw: DataFrame, threshold: float = 0.01) -> DataFrame:
@@ -824,3 +875,18 @@ select *, bid - forecast_naive as error_naive, bid - forecast_ma7 as error_ma7,
        bid - forecast_drift as error_drift
 from f
 """
+
+CROSS_RATES_SQL = f"""
+with {_STAGING},
+legs as (
+    select quote_id, currency, bid, quoted_at from staging
+    where codein_text = 'BRL' and quoted_at is not null and bid > 0
+),
+base_leg as (select * from legs where currency = 'EUR'),
+quote_leg as (select * from legs where currency = 'USD')
+select b.quoted_at, b.quote_id as base_quote_id, b.bid as base_bid,
+       q.quote_id as quote_quote_id, q.bid as quote_bid, q.quoted_at as quote_quoted_at,
+       b.bid / q.bid as cross_bid,
+       (epoch_us(b.quoted_at) - epoch_us(q.quoted_at)) // 1000000 as lag_seconds
+from base_leg b asof left join quote_leg q on b.quoted_at >= q.quoted_at
+"""

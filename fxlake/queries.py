@@ -175,6 +175,10 @@ def fact_for_period(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fact_for_period(_raw(spark, folder))
 
 
+def cross_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cross_rates(_raw(spark, folder))
+
+
 def bid_forecast_next_quote(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.bid_forecast_next_quote(_raw(spark, folder))
 

@@ -148,3 +148,17 @@ def test_unparseable_fields_keep_their_text(spark):
                   for r in unparseable_fields(raw_rows(spark, recs)).collect())
     assert rows == [(0, "bid", '{"b":1,"a":[2]}'), (1, "bid", '"x"'), (1, "timestamp", '"1.5"'),
                     (2, "bid", "true")]
+
+
+def test_cross_rates_as_of(spark):
+    from fxlake.plans.analytics import cross_rates
+    day = 86400
+    t0 = 1704067200
+    recs = [quote("EUR", str(t0 + 10), "6.0"),                 # before any USD quote
+            quote("USD", str(t0 + 20), "5.0"),
+            quote("EUR", str(t0 + 20), "6.0"),                 # same second as USD
+            quote("EUR", str(t0 + 3 * day), "6.6"),            # USD last seen days earlier
+            quote("USD", str(t0 + 3 * day + 5), "5.5", codein="EUR")]  # other quote currency
+    rows = sorted(cross_rates(raw_rows(spark, recs)).collect(), key=lambda r: r["quoted_at"])
+    assert [r["cross_bid"] for r in rows] == [None, 1.2, pytest.approx(1.32)]
+    assert [r["lag_seconds"] for r in rows] == [None, 0, 3 * day - 20]

@@ -206,3 +206,20 @@ def test_fetch_through_a_transport(spark, tmp_path):
     assert got["EUR-BRL"] == [{"bid": "6.0", "code": "EUR", "codein": "BRL"}]
     back = landing.read_landing_folder(spark, str(tmp_path / "landing")).collect()
     assert sorted(r["path"] for r in back) == ["landing/EUR-BRL.json", "landing/USD-BRL.json"]
+
+
+@pytest.mark.parametrize("code,filled", [
+    (None, True), ("", True), (0, True), (False, True), ([], True), ({}, True),
+    (" ", False), ("0", False), ("EUR", False), ("usd", False), (True, False), (1, False)])
+def test_fill_codes_rule(spark, code, filled):
+    from fxlake.functions.records import fill_codes
+    # A made-up record; "absent" is tested by a record without the key.
+    rec = {"bid": "1", "meta": {"seq": 1, "flags": ["a"]}, "code": code}
+    df = spark.createDataFrame([(json.dumps(rec), json.dumps({"bid": "2"}))], "a STRING, b STRING")
+    out = df.select(fill_codes(F.parse_json("a"), F.lit("USD"), F.lit("BRL")).alias("x"),
+                    fill_codes(F.parse_json("b"), F.lit("USD"), F.lit("BRL")).alias("y")).first()
+    got = json.loads(out["x"]["record"])
+    assert out["x"]["filled_code"] is filled and out["x"]["filled_codein"] is True
+    assert got["code"] == ("USD" if filled else code)
+    assert got["codein"] == "BRL" and got["meta"] == {"seq": 1, "flags": ["a"]}
+    assert json.loads(out["y"]["record"]) == {"bid": "2", "code": "USD", "codein": "BRL"}

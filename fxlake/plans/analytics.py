@@ -20,7 +20,6 @@ from fxlake.plans.fact import (
     SERIES_KEY,
     day_bucket,
     fact_from_staging,
-    series_order,
     series_windows,
     series_window,
     trailing_mean,

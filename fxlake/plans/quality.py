@@ -9,7 +9,6 @@ which shows the unique-key failures that redelivered quotes cause.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fxlake.operators import checks
 from fxlake.operators.series import checkpointed

@@ -43,7 +43,8 @@ def series_blocks(df: DataFrame, keys: Sequence[str], bucket: Column, overlap: i
 
     The input is read twice (bucket counts, then the rows). With
     ``materialize`` it is checkpointed first, so whatever produced it (for
-    quotes, parsing raw JSON) runs once, and the lineage is cut.
+    quotes, parsing raw JSON) runs once, and the lineage is cut; pass False
+    when the input is already materialized.
     """
     if overlap < 0:
         raise ValueError("overlap must be >= 0")
@@ -56,16 +57,14 @@ def series_blocks(df: DataFrame, keys: Sequence[str], bucket: Column, overlap: i
     in_series = Window.partitionBy(*key_cols)
     along = in_series.orderBy(_BUCKET)
 
-    counts = tagged.groupBy(*key_cols, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    if materialize:
-        # The count table is small (one row per series and bucket). Materialized, it
-        # also tells whether any series is longer than a block; when none is, every
-        # row is its own block's and no join or copy is needed.
-        counts = checkpointed(counts)
-        longest = (counts.groupBy(*key_cols).agg(F.sum("_n").alias("_len"))
-                         .agg(F.max("_len")).first()[0])
-        if longest is None or longest <= block_rows:
-            return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(OWN, F.lit(True))
+    # The count table is small (one row per series and bucket); materialized, it
+    # also tells whether any series is longer than a block. When none is, every
+    # row belongs to block 0 and no join or copy is needed.
+    counts = checkpointed(tagged.groupBy(*key_cols, _BUCKET).agg(F.count(F.lit(1)).alias("_n")))
+    longest = (counts.groupBy(*key_cols).agg(F.sum("_n").alias("_len"))
+                     .agg(F.max("_len")).first()[0])
+    if longest is None or longest <= block_rows:
+        return df.withColumn(BLOCK, F.lit(0).cast("long")).withColumn(OWN, F.lit(True))
     start = F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0))
     # A block holds the buckets starting inside its row range. Blocks at least

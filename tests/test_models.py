@@ -162,3 +162,18 @@ def test_cross_rates_as_of(spark):
     rows = sorted(cross_rates(raw_rows(spark, recs)).collect(), key=lambda r: r["quoted_at"])
     assert [r["cross_bid"] for r in rows] == [None, 1.2, pytest.approx(1.32)]
     assert [r["lag_seconds"] for r in rows] == [None, 0, 3 * day - 20]
+
+
+@pytest.mark.parametrize("zone,parts", [("UTC", 1), ("Asia/Kolkata", 5), ("America/Sao_Paulo", 3)])
+def test_models_do_not_depend_on_partitioning_or_zone(spark, data_root, zone, parts):
+    raw = spark.read.parquet(f"{data_root}/odd/raw_quotes.parquet")
+    want = sorted(map(tuple, fact_quotes(raw, sort=False).collect()), key=str)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = sorted(map(tuple, fact_quotes(raw.repartition(parts), sort=False).collect()),
+                     key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        assert all(x == y or abs(x - y) < 1e-9 * max(1.0, abs(y)) for x, y in zip(a, b))

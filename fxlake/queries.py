@@ -320,8 +320,7 @@ def stream_check_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-monitor")
     streaming.stream_load_monitor(_raw_stream(spark, folder), work)
-    return read_versioned(spark, f"{work}/monitor") \
-        .select("load_id", "source_file", "content_hash", "inserted_at", "rows", "positions")
+    return streaming.read_monitor(spark, work)
 
 
 def stream_arrivals_per_hour(spark: SparkSession, folder: str) -> DataFrame:

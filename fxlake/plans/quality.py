@@ -2,7 +2,7 @@
 
 The rule list lives in a ``check_rules`` table (rule_id, model, column_name,
 rule, accepted_values). ``staging`` and ``fact`` name the two models; the
-as-coded variants evaluate the same rules on the models without deduplication,
+variants without deduplication evaluate the same rules on models that keep every delivery,
 which shows the unique-key failures that redelivered quotes cause.
 """
 
@@ -45,7 +45,7 @@ def run_checks(raw: DataFrame, rules: DataFrame, report_path: str, dedupe: bool
 
 
 def check_unique_quote_ids(raw: DataFrame) -> DataFrame:
-    """quote_id values occurring more than once in the as-coded staging model, with counts."""
+    """quote_id values occurring more than once in the staging model without deduplication."""
     staged = staging_with_lineage(raw, dedupe=False)
     return checks.repeated_values(staged, "quote_id").select("quote_id", "n")
 
@@ -118,7 +118,7 @@ QUALITY_CHECK_REPORT_SQL = _report_sql(STAGING_QUOTES_SQL, FACT_QUOTES_SQL)
 QUALITY_CHECK_REPORT_AS_CODED_SQL = _report_sql(STAGING_QUOTES_AS_CODED_SQL,
                                                 FACT_QUOTES_AS_CODED_SQL)
 
-# DuckDB SQL: quote_id values repeated in the as-coded staging model.
+# DuckDB SQL: quote_id values repeated in the staging model without deduplication.
 CHECK_UNIQUE_QUOTE_IDS_SQL = f"""
 select quote_id, count(*) as n
 from ({STAGING_QUOTES_AS_CODED_SQL}) staged

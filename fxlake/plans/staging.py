@@ -5,7 +5,7 @@ given a surrogate key ``quote_id = md5(currency || '-' || epoch)`` and a zone-fr
 quote time. The deduplicated model keeps the newest delivery of each quote: the
 row with the latest ``inserted_at``, then the greatest ``load_id``,
 ``source_file`` and ``row_pos``. Keyless rows all stay, one copy per raw row.
-The as-coded model keeps every raw row.
+The model without deduplication keeps every raw row.
 
 Lenient typing turns a value that is not a number into NULL. Strict typing
 fails the job on such a value instead, so a bad delivery cannot slip into the

@@ -57,17 +57,20 @@ def type_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = (
     """
     rec = quote_fields(F.col("raw_data"))
     cols = [F.col(c) for c in LINEAGE_COLUMNS] + [F.col(c) for c in keep]
-    fields = raw.select(*cols, rec.alias("_r"))
+    # The parsed record comes out of a generator: filters that later jobs put on
+    # typed columns cannot be pushed beneath it, so each record is parsed once
+    # (pushed through a plain projection, the parse would run again in the filter).
+    fields = raw.select(*cols, F.inline(F.array(rec)))
     prices = {}
     for out, field in _PRICE_COLUMNS.items():
-        text = F.col(f"_r.{field}")
+        text = F.col(field)
         prices[out] = _checked(decimal_or_null(text), text, field, strict)
-    ts_text = F.col("_r.timestamp")
+    ts_text = F.col("timestamp")
     epoch = _checked(integer_or_null(ts_text), ts_text, "timestamp", strict)
     step = fields.select(
         *[F.col(c) for c in LINEAGE_COLUMNS], *[F.col(c) for c in keep],
-        F.col("_r.code").alias("currency"),
-        F.col("_r.codein").alias("codein_text"),
+        F.col("code").alias("currency"),
+        F.col("codein").alias("codein_text"),
         *[v.alias(k) for k, v in prices.items()],
         epoch.alias("epoch"),
     )

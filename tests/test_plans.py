@@ -42,3 +42,13 @@ def test_lineage_only_jobs_do_not_read_json(spark, data_root):
     plan = _plan(queries.raw_load_history(spark, f"{data_root}/sf0.001"))
     schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert schemas and all("raw_data" not in s for s in schemas)
+
+
+def test_filters_on_typed_columns_do_not_parse_twice(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from fxlake.plans.staging import type_records
+    raw = spark.read.parquet(f"{data_root}/sf0.001/raw_quotes.parquet")
+    typed = type_records(raw).where(F.col("quote_id").isNotNull() & F.col("bid").isNotNull())
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -95,3 +95,27 @@ def test_generic_series_operators(spark):
                          materialize=False)
     assert sorted((r["k"], r["t"], r["v_avg_2"]) for r in avg.collect()) == [
         ("a", 1, 1.0), ("a", 2, 1.0), ("a", 3, 3.0), ("b", 1, 10.0), ("b", 2, 15.0)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3),
+                          st.integers(0, 2), st.integers(0, 5)), max_size=40),
+       st.integers(1, 4))
+def test_newest_per_key_is_idempotent_and_order_free(spark, rows, parts):
+    from fxlake.operators.dedupe import newest_per_key
+    # Made-up deliveries: (key, load, position, value); copies share load and position.
+    df = spark.createDataFrame(rows, "k STRING, load INT, pos INT, v INT")
+    order = [F.col("load").desc(), F.col("pos").desc()]
+    once = newest_per_key(df, ["k"], order, ["load", "pos"])
+    twice = newest_per_key(once, ["k"], order, ["load", "pos"])
+    shuffled = newest_per_key(df.repartition(parts).orderBy(F.rand(1)), ["k"], order,
+                              ["load", "pos"])
+    keyed = sorted((r["k"], r["load"], r["pos"]) for r in once.collect() if r["k"] is not None)
+    assert len({k for k, _, _ in keyed}) == len(keyed)
+    for k, load, pos in keyed:
+        assert (load, pos) == max((r[1], r[2]) for r in rows if r[0] == k)
+    def key(r):
+        return (r["k"] is None, r["k"] or "", r["load"], r["pos"])
+    a = sorted(key(r) for r in once.collect())
+    assert a == sorted(key(r) for r in twice.collect())
+    assert a == sorted(key(r) for r in shuffled.collect())

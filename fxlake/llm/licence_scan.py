@@ -108,7 +108,8 @@ def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
     varied = [(k, v) for k, t in notices for words in [t.split()]
               for v in [t, f"Copyright 2021 The Authors. {t}", f"{t} See the notice for details."]
               + [" ".join(words[:i] + words[i + 1:]) for i in range(0, len(words), 3) if len(words) > 4]]
-    known = [t for _, t in templates] + [_word_set(t) for t in OTHER_NOTICES]
+    templates += [(len(families), _word_set(t)) for t in OTHER_NOTICES]
+    known = [t for _, t in templates]
     sample = (docs.select("doc_id", "text").where(F.length("text") <= 20_000)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("text").collect())
     running = sorted({line for row in sample for line in row.text.split("\n") if line.strip()})
@@ -128,11 +129,13 @@ def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
-                  similarity: float = 0.6) -> DataFrame:
+                  similarity: float = 0.6, resemblance: float = 0.25) -> DataFrame:
     """Licence notices of every document: doc_id, n_notices, families, notices.
 
     ``notices`` lists (line, family, probability, similarity) in text order,
-    ``families`` the distinct known ones by name. A document with a NULL text
+    ``families`` the distinct known ones by name. A known family needs the
+    ``similarity`` with one of its templates, an unknown one a ``resemblance``
+    to any notice. A document with a NULL text
     or without a notice has empty lists. Repeated rows give repeated results.
     """
     def run(text: str | None) -> tuple[int, list, list]:
@@ -151,8 +154,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
             near = max((_overlap(own, t) for f, t in model.templates if f == best), default=0.0)
             if p[k, best] >= least and near >= similarity:
                 found.append((int(line[first[k]]), model.families[best], float(p[k, best]), near))
-            elif p[k, -1] >= least:
-                found.append((int(line[first[k]]), UNKNOWN, float(p[k, -1]), near))
+            else:
+                near = max(_overlap(own, t) for _, t in model.templates)
+                if p[k, -1] >= least and near >= resemblance:
+                    found.append((int(line[first[k]]), UNKNOWN, float(p[k, -1]), near))
         return len(found), sorted({f[1] for f in found} - {UNKNOWN}), [
             dict(zip(("line", "family", "probability", "similarity"), f)) for f in found]
 

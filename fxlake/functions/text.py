@@ -11,6 +11,20 @@ def repair_utf8(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))
 
 
+_END = "end of text"
+
+
+def json_document(text: Column) -> Column:
+    """The text's JSON value as VARIANT, or NULL unless the text is exactly one value.
+
+    A parser may stop after the first value. Read as the first of two array
+    elements, the text must end where the second one starts.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>")
+    ends = F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == _END
+    return F.when((F.size(parts) == 2) & ends, F.element_at(parts, 1))
+
+
 def is_valid_utf8(content: Column) -> Column:
     """True when the bytes are valid UTF-8."""
     return F.is_valid_utf8(content.cast("string"))

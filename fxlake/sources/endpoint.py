@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.keys import split_pair
 from fxlake.functions.records import fill_codes, top_level_records
+from fxlake.functions.text import json_document
 
 RESPONSE_SCHEMA = "pair STRING, days INT, requested_at TIMESTAMP_NTZ, status INT, body STRING"
 
@@ -49,6 +50,9 @@ def http_transport(url: str, timeout: float = 30.0) -> Transport:
 def fetch_responses(requests: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
     """Fetch every (pair, days) request on the executors; one row per request.
 
+    Requests without a pair or a positive number of days are not sent. Each
+    answer gets a unique ``response_id``, so it can be landed as it is.
+
     ``partitions`` bounds how many requests run at once. Task retries repeat
     requests, so persist the result before using it twice.
     """
@@ -61,8 +65,10 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int =
             yield pd.DataFrame(out, columns=["pair", "days", "requested_at", "status", "body"])
 
     return (requests.select("pair", F.col("days").cast("int"))
+                    .where(F.col("pair").isNotNull() & (F.col("days") > 0))
                     .repartition(partitions)
-                    .mapInPandas(run, RESPONSE_SCHEMA))
+                    .mapInPandas(run, RESPONSE_SCHEMA)
+                    .select(F.monotonically_increasing_id().alias("response_id"), "*"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def with_document(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body ``doc`` (NULL unless an array or object) and pair parts."""
-    doc = F.try_parse_json("body")
+    doc = json_document(F.col("body"))
     kind = F.schema_of_variant(doc)
     usable_doc = F.when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), doc)
     return responses.select("*", usable_doc.alias("doc"), split_pair(F.col("pair")).alias("_p"))

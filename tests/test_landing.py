@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxlake import queries
+from fxlake.functions.text import json_document
 from fxlake.plans import refresh
 from fxlake.sources import endpoint, landing
+from fxlake.sources.tables import read_text_file, write_text_file
 
 def _decode(content: bytes):
     try:
@@ -223,3 +225,18 @@ def test_fill_codes_rule(spark, code, filled):
     assert got["code"] == ("USD" if filled else code)
     assert got["codein"] == "BRL" and got["meta"] == {"seq": 1, "flags": ["a"]}
     assert json.loads(out["y"]["record"]) == {"bid": "2", "code": "USD", "codein": "BRL"}
+
+
+def test_only_whole_texts_are_json_documents(spark):
+    texts = ["[1, 2]", '{"a": 1}', "7", "[1] [2]", "[1]]", "1,2", "", "[1", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_document(F.col("t")).alias("d"))
+    assert [r.d is not None for r in rows.collect()] == [True] * 3 + [False] * 6
+
+
+def test_numbered_text_file_survives_a_stop_before_the_rename(spark, tmp_path):
+    path = f"{tmp_path}/_CURRENT"
+    write_text_file(spark, path, "one")
+    (tmp_path / "_CURRENT.abc.tmp").write_text("half")  # what a stopped write leaves
+    assert read_text_file(spark, path) == "one"
+    write_text_file(spark, path, "two")
+    assert read_text_file(spark, path) == "two"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,12 +57,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[5:] if not path.startswith("file://") else path[7:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

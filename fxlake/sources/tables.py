@@ -1,7 +1,7 @@
 """Named tables in a folder, and writes that readers never see half done.
 
 A table is a Parquet folder. Jobs that replace a table write a new version
-folder and then switch a small pointer file, so a reader sees either the old or
+folder and then a new, higher numbered pointer file, so a reader sees either the old or
 the new version, and a job stopped midway leaves the previous version current.
 """
 
@@ -58,11 +58,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def _versions_of(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions of a small text file, ``<path>.<number>``, in order."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath.getParent()):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath.getParent())]
+    tails = [n.removeprefix(f"{hpath.getName()}.") for n in names if n.startswith(f"{hpath.getName()}.")]
+    return sorted(int(t) for t in tails if t.isdigit())
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Small text file via the Hadoop file system, or None when absent."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
+    """Newest version of a small text file, or None when there is none."""
+    versions = _versions_of(spark, path)
+    if not versions:
         return None
+    fs, hpath, jvm = _fs(spark, f"{path}.{versions[-1]}")
     stream = fs.open(hpath)
     try:
         data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -72,29 +88,32 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file: write a sibling, then rename it into place."""
-    fs, hpath, jvm = _fs(spark, path)
+    """Write the next version of a small text file.
+
+    The version is complete before one rename gives it its number, and earlier
+    versions stay, so a stop at any point leaves a readable file.
+    """
+    number = (_versions_of(spark, path) or [0])[-1] + 1
+    fs, hpath, jvm = _fs(spark, f"{path}.{number}")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
     if not fs.rename(tmp, hpath):
-        raise IOError(f"could not move {tmp} to {path}")
+        raise IOError(f"could not move {tmp} to {hpath}")
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Version folder a versioned table points at, or None for a plain folder."""
-    pointer = read_text_file(spark, f"{path.rstrip('/')}/{_POINTER}")
+    pointer = read_text_file(spark, f"{path.rstrip('/')}/{_POINTER}") if is_folder(spark, path) else None
     return pointer.strip() if pointer else None
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that may be versioned; plain Parquet folders and files also work."""
-    version = current_version(spark, path) if path_exists(spark, path) else None
+    version = current_version(spark, path)
     target = f"{path.rstrip('/')}/{version}" if version else path
     return spark.read.parquet(target)
 
@@ -108,6 +127,8 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
+    if partition_by:  # one file per partition value, several for a large one
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -116,14 +137,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to a plain Parquet table folder."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` to SQL as the temporary view ``name`` and return it.
 

@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 RULE_KINDS = ("not_null", "unique", "accepted_values")
 
-# Rule lists are configuration; this bound keeps them from being mistaken for data.
-MAX_RULES = 10_000
-
 REPORT_SCHEMA = ("rule_id BIGINT, model STRING, column_name STRING, rule STRING, "
                  "failures BIGINT, passed BOOLEAN")
 
@@ -42,9 +39,7 @@ class Rule:
 
 def load_rules(rules: DataFrame) -> list[Rule]:
     """Read a rule table (rule_id, model, column_name, rule, accepted_values)."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} check rules; rule tables are configuration")
+    rows = rules.collect()  # declared rules are configuration, not data
     out = []
     for r in rows:
         if r["rule"] not in RULE_KINDS:

@@ -242,7 +242,7 @@ def price_sanity_violations(raw: DataFrame) -> DataFrame:
     bid, ask, high, low = F.col("bid"), F.col("ask"), F.col("high"), F.col("low")
     rules = [
         ("high_below_low", high < low),
-        ("bid_outside_range", (bid < low) | (bid > high)),
+        ("bid_outside_range", bid.isNotNull() & low.isNotNull() & high.isNotNull() & ((bid < low) | (bid > high))),
         ("ask_below_bid", ask < bid),
         ("not_positive", F.coalesce(bid <= 0, F.lit(False)) | F.coalesce(ask <= 0, F.lit(False))),
     ]
@@ -478,9 +478,10 @@ def cross_rates(raw: DataFrame, base: str = "EUR", quote: str = "USD",
     of the ``quote`` series' last quote supplies it from earlier days. No
     task holds more than one day of the two series.
     """
-    typed = dedupe_deliveries(type_records(raw))
-    rows = typed.where(F.col("currency").isin(base, quote) & (F.col("codein_text") == via)
-                       & F.col("quoted_at").isNotNull() & (F.col("bid") > 0))
+    # Two pairs may share a code and second, so only deliveries in ``via`` compete.
+    typed = dedupe_deliveries(type_records(raw).where(
+        F.col("currency").isin(base, quote) & (F.col("codein_text") == via)))
+    rows = typed.where(F.col("quoted_at").isNotNull() & (F.col("bid") > 0))
     rows = checkpointed(rows.select(
         "quote_id", "currency", "bid", "quoted_at", *LINEAGE_COLUMNS,
         F.col("quoted_at").cast("date").alias("_day"),
@@ -698,7 +699,7 @@ select quote_id, 'high_below_low' as rule, currency, quoted_at, bid, ask, high,
 from keyed where high < low
 union all
 select quote_id, 'bid_outside_range', currency, quoted_at, bid, ask, high, low
-from keyed where bid < low or bid > high
+from keyed where (bid < low or bid > high) and bid is not null and low is not null and high is not null
 union all
 select quote_id, 'ask_below_bid', currency, quoted_at, bid, ask, high, low
 from keyed where ask < bid
@@ -876,10 +877,13 @@ from f
 """
 
 CROSS_RATES_SQL = f"""
-with {_STAGING},
+with in_brl as (
+    select * from ({TYPED_RECORDS_SQL}) typed where codein_text = 'BRL' and quote_id is not null
+    qualify row_number() over (partition by quote_id
+        order by inserted_at desc, load_id desc, source_file desc, row_pos desc) = 1
+),
 legs as (
-    select quote_id, currency, bid, quoted_at from staging
-    where codein_text = 'BRL' and quoted_at is not null and bid > 0
+    select quote_id, currency, bid, quoted_at from in_brl where quoted_at is not null and bid > 0
 ),
 base_leg as (select * from legs where currency = 'EUR'),
 quote_leg as (select * from legs where currency = 'USD')

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.plans import analytics, export, incremental, quality, raw_audit, refresh
+from fxlake.plans.fact import FACT_COLUMNS
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
 from fxlake.sources import endpoint, landing
 from fxlake.operators import checks
 from fxlake.session import new_work_dir
-from fxlake.sources.tables import publish_view, read_table, read_versioned
+from fxlake.sources.tables import publish_view, read_table, read_versioned, replace_table
 from fxlake.streaming import jobs as streaming
 
 
@@ -172,7 +173,10 @@ def stale_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_for_period(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.fact_for_period(_raw(spark, folder))
+    """The second half of 2025, written over that range of a stored fact table."""
+    work = new_work_dir(spark, "fact-period")
+    return incremental.store_fact_period(
+        _raw(spark, folder), work, "2025-07-01 00:00:00", "2026-01-01 00:00:00").select(*FACT_COLUMNS)
 
 
 def cross_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +194,8 @@ def bid_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ raw table audits
 
 def unparseable_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.unparseable_raw_records(_raw(spark, folder))
+    work = new_work_dir(spark, "unparseable")
+    return raw_audit.quarantine_unparseable(_raw(spark, folder), work)
 
 
 def field_presence_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,11 +211,15 @@ def raw_load_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_raw_table(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.compact_raw_table(_raw(spark, folder))
+    work = new_work_dir(spark, "compact-raw-table")
+    replace_table(raw_audit.compact_raw_table(_raw(spark, folder)), work)
+    return read_versioned(spark, work)
 
 
 def prune_superseded_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.prune_superseded_raw(_raw(spark, folder))
+    work = new_work_dir(spark, "prune-superseded-raw")
+    replace_table(raw_audit.prune_superseded_raw(_raw(spark, folder)), work)
+    return read_versioned(spark, work)
 
 
 # ------------------------------------------------------------ fetching and landing
@@ -241,8 +250,10 @@ def landing_file_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_landing_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.incremental_rows(read_table(spark, folder, "landing_files"),
-                                    _raw(spark, folder))
+    work = new_work_dir(spark, "incremental-load")
+    loaded = refresh.load_incremental(read_table(spark, folder, "landing_files"), _raw(spark, folder),
+                                      f"{work}/raw", quarantine_path=f"{work}/quarantine")
+    return loaded.select("file_id", "source_file", "content_hash", "row_pos", "raw_data")
 
 
 # ------------------------------------------------------------ jobs that write tables

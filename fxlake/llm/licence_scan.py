@@ -110,8 +110,10 @@ def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
               + [" ".join(words[:i] + words[i + 1:]) for i in range(0, len(words), 3) if len(words) > 4]]
     templates += [(len(families), _word_set(t)) for t in OTHER_NOTICES]
     known = [t for _, t in templates]
-    sample = (docs.select("doc_id", "text").where(F.length("text") <= 20_000)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("text").collect())
+    whole = docs.select("doc_id", "text").where("doc_id is not null and length(text) <= 20000")
+    # Only ids are sorted; the limit bounds the broadcast side.
+    chosen = whole.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
+    sample = whole.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).collect()
     running = sorted({line for row in sample for line in row.text.split("\n") if line.strip()})
     running = [line for line in running if max(_overlap(_word_set(line), t) for t in known) < 0.25]
     texts = varied + [(-1, line) for line in running]

@@ -31,12 +31,14 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # An integer written as text: optional sign and digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-_STRING_SCHEMA = "struct<" + ", ".join(f"`{f}`: string" for f in QUOTE_FIELDS) + ">"
+# The quote currency counts only as a JSON string, so its type must stay known.
+_STRING_SCHEMA = "struct<" + ", ".join(
+    f"`{f}`: {'variant' if f == 'codein' else 'string'}" for f in QUOTE_FIELDS) + ">"
 _VARIANT_SCHEMA = "struct<" + ", ".join(f"`{f}`: variant" for f in QUOTE_FIELDS) + ">"
 
 
 def quote_fields(raw: Column) -> Column:
-    """Struct of the quote fields of a JSON record, each as text or NULL."""
+    """Struct of the quote fields of a JSON record, each as text or NULL; codein as VARIANT."""
     return F.from_json(raw, _STRING_SCHEMA)
 
 

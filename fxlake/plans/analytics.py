@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.functions.json_fields import json_type, quote_fields_typed
 from fxlake.operators.series import OWN, checkpointed, series_blocks
 from fxlake.operators.timeblocks import TBLOCK, TOWN, time_blocks
 from fxlake.plans.fact import (
@@ -52,12 +51,6 @@ def month_of(ts: Column) -> Column:
     return F.trunc(ts.cast("date"), "month")
 
 
-def codein_string(raw_data: Column) -> Column:
-    """The record's codein when it is a JSON string, else NULL."""
-    value = quote_fields_typed(raw_data)["codein"]
-    return F.when(json_type(value) == "string", F.variant_get(value, "$", "string"))
-
-
 # ---------------------------------------------------------------- sketches
 
 def approx_distinct_quotes_per_currency(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -125,9 +118,8 @@ def quote_time_anomalies(raw: DataFrame) -> DataFrame:
 
 def pair_code_collisions(raw: DataFrame) -> DataFrame:
     """quote_id values shared by records of different quote currencies."""
-    typed = type_records(raw, keep=("raw_data",)).where(F.col("quote_id").isNotNull())
-    rows = typed.select("quote_id", "currency", "quoted_at",
-                        codein_string(F.col("raw_data")).alias("codein"))
+    typed = type_records(raw).where(F.col("quote_id").isNotNull())
+    rows = typed.select("quote_id", "currency", "quoted_at", "codein")
     return (rows.groupBy("quote_id")
                 .agg(F.min("currency").alias("currency"), F.min("quoted_at").alias("quoted_at"),
                      F.array_sort(F.collect_set("codein")).alias("codeins"),
@@ -190,9 +182,8 @@ def late_quote_report(raw: DataFrame, max_delay_hours: float = 48.0) -> DataFram
 
 def currency_pair_catalog(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Every (currency, codein) seen in raw records, with volume, time range and request flag."""
-    typed = type_records(raw, keep=("raw_data",))
-    rows = typed.select("currency", codein_string(F.col("raw_data")).alias("codein"),
-                        "quote_id", "quoted_at")
+    typed = type_records(raw)
+    rows = typed.select("currency", "codein", "quote_id", "quoted_at")
     per_quote = (rows.groupBy("currency", "codein", "quote_id")
                      .agg(F.count(F.lit(1)).alias("_n"), F.min("quoted_at").alias("_first"),
                           F.max("quoted_at").alias("_last")))
@@ -220,9 +211,8 @@ def request_coverage(raw: DataFrame, requests: DataFrame) -> DataFrame:
                      .select("pair", F.col("_p.base").alias("base"),
                              F.col("_p.quote").alias("quote"))
                      .distinct())
-    typed = type_records(raw, keep=("raw_data",))
-    seen = (typed.select("currency", codein_string(F.col("raw_data")).alias("codein"),
-                         "quoted_at", "inserted_at")
+    typed = type_records(raw)
+    seen = (typed.select("currency", "codein", "quoted_at", "inserted_at")
                  .where(F.col("currency").isNotNull() & F.col("codein").isNotNull())
                  .groupBy("currency", "codein")
                  .agg(F.count(F.lit(1)).alias("raw_rows"),
@@ -480,7 +470,7 @@ def cross_rates(raw: DataFrame, base: str = "EUR", quote: str = "USD",
     """
     # Two pairs may share a code and second, so only deliveries in ``via`` compete.
     typed = dedupe_deliveries(type_records(raw).where(
-        F.col("currency").isin(base, quote) & (F.col("codein_text") == via)))
+        F.col("currency").isin(base, quote) & (F.col("codein") == via)))
     rows = typed.where(F.col("quoted_at").isNotNull() & (F.col("bid") > 0))
     rows = checkpointed(rows.select(
         "quote_id", "currency", "bid", "quoted_at", *LINEAGE_COLUMNS,

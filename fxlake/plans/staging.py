@@ -21,6 +21,7 @@ from fxlake.functions.json_fields import (
     PRICE_FIELDS,
     decimal_or_null,
     integer_or_null,
+    json_type,
     quote_fields,
 )
 from fxlake.functions.keys import epoch_to_timestamp, surrogate_key
@@ -52,8 +53,8 @@ def _checked(value, text, field: str, strict: bool):
 def type_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed quote columns for every raw row, plus lineage columns.
 
-    Output: the staging columns, ``epoch``, ``codein_text`` (the codein field as
-    text), the lineage columns and any extra raw columns named in ``keep``.
+    Output: the staging columns, ``epoch``, ``codein`` (NULL unless a JSON
+    string), the lineage columns and any extra raw columns named in ``keep``.
     """
     rec = quote_fields(F.col("raw_data"))
     cols = [F.col(c) for c in LINEAGE_COLUMNS] + [F.col(c) for c in keep]
@@ -70,7 +71,8 @@ def type_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = (
     step = fields.select(
         *[F.col(c) for c in LINEAGE_COLUMNS], *[F.col(c) for c in keep],
         F.col("code").alias("currency"),
-        F.col("codein").alias("codein_text"),
+        F.when(json_type(F.col("codein")) == "string",
+               F.variant_get("codein", "$", "string")).alias("codein"),
         *[v.alias(k) for k, v in prices.items()],
         epoch.alias("epoch"),
     )
@@ -78,7 +80,7 @@ def type_records(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = (
         surrogate_key(F.col("currency"), F.col("epoch")).alias("quote_id"),
         "currency", "high", "low", "bid_change", "source_pct_change", "bid", "ask",
         epoch_to_timestamp(F.col("epoch")).alias("quoted_at"),
-        "epoch", "codein_text", *LINEAGE_COLUMNS, *keep,
+        "epoch", "codein", *LINEAGE_COLUMNS, *keep,
     )
 
 
@@ -115,7 +117,7 @@ def unparseable_fields(raw: DataFrame) -> DataFrame:
     nor a string holding a decimal number; the quote time must be an integer.
     ``value`` is the offending JSON value as compact JSON text.
     """
-    from fxlake.functions.json_fields import json_type, quote_fields_typed
+    from fxlake.functions.json_fields import quote_fields_typed
 
     fields = list(PRICE_FIELDS) + ["timestamp"]
     rec_text = quote_fields(F.col("raw_data"))

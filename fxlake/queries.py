@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.plans import analytics, export, incremental, quality, raw_audit, refresh
+from fxlake.plans import (analytics, conversion, export, history, incremental, quality, raw_audit,
+                          refresh, risk)
 from fxlake.plans.fact import FACT_COLUMNS
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
@@ -191,6 +192,22 @@ def bid_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.bid_forecast_accuracy(_raw(spark, folder))
 
 
+def fact_as_of_each_load(spark: SparkSession, folder: str) -> DataFrame:
+    return history.fact_as_of_each_load(_raw(spark, folder))
+
+
+def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.max_drawdown(_raw(spark, folder))
+
+
+def dollar_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.dollar_sensitivity(_raw(spark, folder))
+
+
+def quotes_in_brl(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.quotes_in_brl(_raw(spark, folder))
+
+
 # ------------------------------------------------------------ raw table audits
 
 def unparseable_raw_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,11 +303,6 @@ def merge_staging_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_staging_upsert(_raw(spark, folder), work, loads_per_batch=250)
 
 
-def fact_as_of_each_load(spark: SparkSession, folder: str) -> DataFrame:
-    work = new_work_dir(spark, "fact-history")
-    return incremental.fact_as_of_each_load(_raw(spark, folder), work, loads_per_batch=100)
-
-
 def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "fact-refresh")
     return incremental.fact_incremental_refresh(_raw(spark, folder), work, loads_per_batch=250)
@@ -314,6 +326,12 @@ def stream_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_fact_table(spark, f"{work}/fact")
 
 
+def stream_fact_history(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-history")
+    streaming.stream_fact_history(_raw_stream(spark, folder), work)
+    return history.read_history(spark, work)
+
+
 def stream_latest_quote(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream-latest")
     streaming.stream_latest_quote(_raw_stream(spark, folder), work)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.plans import (analytics, conversion, export, history, incremental, quality, raw_audit,
-                          refresh, risk)
+                          recovery, refresh, risk)
 from fxlake.plans.fact import FACT_COLUMNS
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
@@ -292,6 +292,17 @@ def daily_quote_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                  strict=False, fail_on_checks=False)
 
 
+def reset_and_reload(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.reset_and_reload(read_table(spark, folder, "landing_files"),
+                                    new_work_dir(spark, "reset"))
+
+
+def recover_lost_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.recover_lost_quotes(
+        _raw(spark, folder), read_table(spark, folder, "landing_files"),
+        read_table(spark, folder, "api_responses"), f"{new_work_dir(spark, 'recovery')}/raw")
+
+
 def export_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "fact-export")
     export.export_fact_partitioned(_fact_quotes(_raw(spark, folder), sort=False), work)

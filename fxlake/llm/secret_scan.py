@@ -2,8 +2,9 @@
 
 Probabilistic automata are inferred from labelled credentials: a prefix tree of
 their character classes is built per format, and states whose next-character
-statistics are compatible are merged. A candidate is a run of credential
-characters; it is a secret if one automaton finds it likely enough.
+statistics are compatible are merged. A candidate is a part of a run of
+credential characters, such as the value behind a name or path; it is a secret
+if one automaton finds it likely enough.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,8 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# A run of at least 16 credential characters with a digit.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}")
+# A run of at least 16 credential characters.
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 
 _UPPER, _LOWER, _DIGIT = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 _BASE64 = _UPPER + _LOWER + _DIGIT
@@ -51,11 +54,15 @@ def _class(char: str) -> str:
 
 @dataclass
 class Automaton:
-    """Start text, states as {symbol: (next state, log probability)}, and the least mean log likelihood."""
+    """Start text, states as {symbol: (next state, log probability)}, and the examples' least values.
+
+    These are the least mean log likelihood and the shortest length.
+    """
 
     start: str
     states: list[dict[str, tuple[int, float]]]
     least: float
+    shortest: int
 
     def likelihood(self, text: str) -> float:
         """Mean log likelihood of a character, minus infinity for an impossible text."""
@@ -70,6 +77,27 @@ class Automaton:
             state, total = step[0], total + step[1]
         return total / len(rest)
 
+    def match(self, run: str, begin: int) -> tuple[int, float]:
+        """End of the longest credential from ``begin`` on and its likelihood above the least; (0, 0.0) if none.
+
+        It ends before a character that is no letter or digit. One with a digit
+        at the start of the run may be shorter than the examples.
+        """
+        state, total, found = 0, 0.0, (0, 0.0)
+        first, digit = begin + len(self.start), False
+        for at in range(first, len(run) + 1):
+            size = at - begin
+            if (run[at - 1] not in ".=" and not run[at: at + 1].isalnum() and "$" in self.states[state]
+                    and (size >= self.shortest or begin == 0 and digit and size >= 16)):
+                above = (total + self.states[state]["$"][1]) / (at - first + 1) - self.least
+                if above >= 0:
+                    found = (at, above)
+            step = self.states[state].get(_class(run[at])) if at < len(run) else None
+            if step is None:
+                break
+            state, total, digit = step[0], total + step[1], digit or run[at] in _DIGIT
+        return found
+
 
 def infer_automaton(examples: list[str], alpha: float = 0.01) -> Automaton:
     """Merge compatible states of the examples' prefix tree.
@@ -132,11 +160,28 @@ def infer_automaton(examples: list[str], alpha: float = 0.01) -> Automaton:
     place = {node: k for k, node in enumerate(kept)}
     states = [{s: (place.get(children[n][s], 0), math.log(c / sum(counts[n].values())))
                for s, c in counts[n].items()} for n in kept]
-    made = Automaton(start, states, -math.inf)
+    made = Automaton(start, states, -math.inf, min(map(len, examples)))
     made.least = min(made.likelihood(e) for e in examples) - 0.1
     return made
 
 
+def _credentials(run: str, formats: list[Automaton]) -> Iterator[tuple[int, int, int]]:
+    """(begin, end, number of the format) of the credentials in a run, none inside another.
+
+    A format is tried wherever its start text stands; one without a start text
+    at the start of the run and behind each ``=`` and ``/``.
+    """
+    begins = sorted((m.start(), k) for k, f in enumerate(formats)
+                    for m in re.finditer(f"(?={re.escape(f.start)})" if f.start else r"(?<![^=/])(?=[^=/])", run))
+    past = 0
+    for begin, tried in groupby(begins, lambda b: b[0]):
+        if begin >= past:
+            end, _, k = max((*formats[k].match(run, begin), k) for _, k in tried)
+            if end:
+                yield begin, end, k
+                past = end
+
+
 def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start, then kind as listed.
 
@@ -149,15 +194,12 @@ def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[int, in
     if "AKIA" in text:
         found += [(*m.span(), 1) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), 2) for m in _HEX.finditer(text)]
-    exact, names = list(found), list(formats)
-    for m in _CANDIDATE.finditer(text):
-        begin, end = m.span()
-        if any(b < end and begin < e for b, e, _ in exact):
-            continue
-        fits = [(formats[n].likelihood(m[0].rstrip(".=")) - formats[n].least, k) for k, n in enumerate(names)]
-        best, k = max(fits, default=(-1.0, 0))
-        if best >= 0:
-            found.append((begin, begin + len(m[0].rstrip(".=")), 3 + k))
+    exact, names, automata = list(found), list(formats), list(formats.values())
+    for m in _RUN.finditer(text):
+        for begin, end, k in _credentials(m[0], automata):
+            begin, end = begin + m.start(), end + m.start()
+            if not any(b < end and begin < e for b, e, _ in exact):
+                found.append((begin, end, 3 + k))
     kinds = (*KINDS, *names)
     return [(b, e, kinds[k]) for b, e, k in sorted(found, key=lambda f: (f[0], f[2]))]
 

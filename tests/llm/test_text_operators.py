@@ -73,6 +73,17 @@ def test_secrets_keep_exact_matches_and_add_formats(spark):
     assert token not in masked[1].text and masked[1].secrets == "keep" and masked[2].text is None
 
 
+# The credentials below are made up for the test.
+def test_credentials_behind_names_and_paths():
+    formats = secret_scan.infer_formats(secret_scan.labelled_credentials())
+    github, google = "ghp_" + "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0dF3hJ6", "AIza" + "Sy-aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0dF"
+    stripe, gitlab = "sk_live_" + "aB3dE6gH9jK2mN5pQ8sT1vW4", "glpat-" + "aBcDeFgHiJkLmNoPqRsT"
+    text = f"https://a.example/x?key={google}&b GH_PAT={github} STRIPE={stripe}. /srv/{github}/x {gitlab}"
+    assert [(text[b:e], k) for b, e, k in secret_scan.find_secrets(text, formats)] == [
+        (google, "google"), (github, "github"), (stripe, "stripe"), (github, "github"), (gitlab, "gitlab")]
+    assert not secret_scan.find_secrets("lib/npm_configuration and node/npm_package12345 in a/b=keyJournal", formats)
+
+
 def test_ordinary_long_words_are_no_secrets():
     formats = secret_scan.infer_formats(secret_scan.labelled_credentials())
     assert not secret_scan.find_secrets("see report-2021-final_version2.pdf and 555-0100-2000-3000-4000", formats)

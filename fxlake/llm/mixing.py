@@ -2,20 +2,22 @@
 
 Each document gets a random key from a hash. Within its source, documents are
 taken in key order until the source's budget is spent; a budget above the
-source's size takes whole passes first. Positions come from distributed prefix
-sums: sizes are added up per range of keys, the ranges' totals are summed in
-order, and only documents of one range are sorted together, so a source of any
-size is spread over the cluster.
+source's size takes whole passes first. The key at which a budget ends comes from
+distributed prefix sums: sizes are added up per range of keys, the ranges' totals
+are summed in order, and only the keys of the range with the end are sorted. A
+document then needs its source's end alone, so texts are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Above this number of sources, Spark chooses how to join their budgets with the documents.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -46,44 +48,81 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
                     F.least(limit, F.coalesce(F.col("level") * F.col("weight"), limit)).alias("target")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target and taken (words, repeats counted).
+def _source_ends(sized: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """Per source: s, source_size, target, passes, end and left.
 
-    Sizes are words (a NULL text has none). Every source gives its target,
-    rounded down: the document at the cut gives only its first words. The
-    order depends on ``seed``, doc_id and text alone, so reruns agree; equal
-    rows are interchangeable. A NULL source is a source of its own.
+    ``sized`` has one row per document (source, size, key). After the whole
+    ``passes``, documents with a key below ``end`` are taken once more, and
+    ``left`` words of those with this key. A source without words has no end.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    sized = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     # Key ranges in proportion to the source's share of the rows, a few per task of a shuffle.
-    ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 8 * int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = F.sum("n").over(Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    plan = (source_targets(totals.select("source", "source_size"), weights, share, most).alias("t")
+    budget = F.floor("target")
+    passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    plan = (source_targets(totals.select("source", "source_size"), weights, share, most)
             .join(totals.select(F.col("source").alias("s"), F.ceil(ranges * F.col("n") / whole).alias("ranges")),
-                  F.col("source").eqNullSafe(F.col("s"))).drop("s"))
-    # One row per source; Spark broadcasts it if that is small.
-    keyed = (sized.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+                  F.col("source").eqNullSafe(F.col("s"))).drop("source")
+            .withColumn("passes", passes)
+            .withColumn("rest", budget - F.col("passes") * F.col("source_size"))).checkpoint()
+    keyed = (sized.join(plan.select("s", "ranges", "rest"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
              .withColumn("range", F.floor((F.col("key") / 2.0**64 + 0.5) * F.col("ranges"))))
-    in_range = keyed.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    in_order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = in_range.select(F.col("source").alias("s"), F.col("range").alias("r"),
-                              F.coalesce(F.sum("words").over(in_order), F.lit(0)).alias("offset"))
-    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+
+    def holding_end(groups: DataFrame, order: str) -> DataFrame:
+        """The group of each source in which ``rest`` runs out; ``rest`` becomes what is left for it."""
+        before = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return (groups.withColumn("rest", F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0)))
+                .where("rest >= 0 and rest < words"))
+
+    last = holding_end(keyed.groupBy("source", "range", "rest").agg(F.sum("size").alias("words")), "range")
+    inside = keyed.drop("rest").join(
+        last.select(F.col("source").alias("s"), F.col("range").alias("r"), "rest"),
+        F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
+    ends = holding_end(inside.groupBy("source", "key", "rest").agg(F.sum("size").alias("words")), "key")
+    return (plan.drop("ranges", "rest")
+            .join(ends.select("source", F.col("key").alias("end"), F.col("rest").alias("left")),
+                  F.col("s").eqNullSafe(F.col("source")), "left").drop("source"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
+                most: float = 2.0, seed: int = 0) -> DataFrame:
+    """Every document with size, source_size, target and taken (words, repeats counted).
+
+    Sizes are words (a NULL text has none). Every source gives its target,
+    rounded down: the document at the cut gives only its first words. The
+    order depends on ``seed``, doc_id and text alone, so reruns agree; equal
+    rows are interchangeable. A NULL source is a source of its own. Columns of
+    ``docs`` with the names of new ones are replaced. ``docs`` is read several
+    times and must give the same rows each time.
+    """
+    checkpoint_root(docs.sparkSession)
+    key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
+    ends = _source_ends(docs.select("source", _words("text").alias("size"), key).checkpoint(),
+                        weights, share, most).checkpoint()
+    if ends.count() <= BROADCAST_SOURCES:
+        ends = F.broadcast(ends)
+    made = ("size", "source_size", "target", "taken")
+    whole = F.struct(*[F.col(f"`{n}`") for n in docs.columns]).alias("doc")
+    placed = docs.select(whole, "source", key).join(ends, F.col("source").eqNullSafe(F.col("s")))
+
+    def taken(rows: DataFrame, more: Column) -> DataFrame:
+        return (rows.withColumn("taken", (F.col("passes") * F.col("size") + more).cast("long"))
+                .select(*[F.col("doc")[n].alias(n) for n in docs.columns if n not in made], *made))
+
+    at_end = F.col("key").eqNullSafe(F.col("end"))
+    others = placed.where(~at_end).withColumn("size", _words(F.col("doc")["text"]))
+    # One document per source, or copies of it with the same doc_id.
+    last = placed.where(at_end).withColumn("size", _words(F.col("doc")["text"]))
+    before = (Window.partitionBy("source").orderBy(F.col("doc")["doc_id"], "size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    placed = (keyed.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r"))))
-    budget = F.floor("target")
-    passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - passes * F.col("source_size") - F.col("offset") - F.col("before")
-    return placed.select(
-        "doc_id", "source", "size", "source_size", "target",
-        (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"))
+    left = F.col("left") - F.coalesce(F.sum("size").over(before), F.lit(0))
+    return (taken(others, F.when(F.col("key") < F.col("end"), F.col("size")).otherwise(0))
+            .unionByName(taken(last, F.greatest(F.lit(0), F.least("size", left)))))
+
+
+def _words(text: Column | str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,5 +132,22 @@ def document_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pipeline stage: doc_id, source, size, target and taken of the documents in the mixture."""
-    return mix_sources(docs).where("taken > 0")
+    """Pipeline stage: the texts of the mixture, each with its number of ``repeats``.
+
+    A document at the cut has a row with its first words alone, besides the
+    row of its whole passes. n_chars and size follow the row's text; taken is
+    size times repeats.
+    """
+    mixed = mix_sources(docs).where("taken > 0")
+    # Possessive, so that a long text needs no deep recursion.
+    start = F.concat(F.lit(r"\A(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.expr("taken % size"), F.lit("}+"))
+    whole = F.when(F.expr("taken >= size"), F.struct(
+        F.col("text"), F.col("size"), F.expr("taken div size").alias("repeats")))
+    cut = F.when(F.expr("taken % size > 0"), F.struct(
+        F.call_function("regexp_extract", F.col("text"), start, F.lit(0)).alias("text"), F.expr("taken % size").alias("size"),
+        F.lit(1).cast("long").alias("repeats")))
+    rows = mixed.withColumn("part", F.explode(F.array_compact(F.array(whole, cut))))
+    made = {"text": F.col("part.text"), "size": F.col("part.size"), "n_chars": F.length("part.text").cast("long"),
+            "taken": F.col("part.size") * F.col("part.repeats")}
+    return rows.select(*[made.get(n, F.col(f"`{n}`")).alias(n) for n in mixed.columns if n != "repeats"],
+                       F.col("part.repeats").alias("repeats"))

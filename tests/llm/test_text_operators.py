@@ -167,3 +167,17 @@ def test_mixture_meets_every_budget(spark):
         total += own[0].target
     assert total == pytest.approx(1.5 * sum(r.size for r in out))
     assert mixing.mix_sources(docs.limit(0)).collect() == []
+
+
+def test_mixture_holds_the_texts_up_to_the_cut(spark):
+    draw = np.random.default_rng(9)
+    rows = [(k, "".join(f" {k}w{j}\n" for j in range(int(draw.integers(0, 40)))), "abc"[k % 3], 0) for k in range(300)]
+    rows += [(999, "same  words in each copy " * 3000, "d", 0)] * 5 + [(None, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    words = {r.source: int(r.target) for r in mixing.mix_sources(docs).collect()}
+    out = mixing.mix_documents(spark, docs, "").collect()
+    for source, target in words.items():
+        assert sum(len(r.text.split()) * r.repeats for r in out if r.source == source) == target
+    texts = {k: text for k, text, *_ in rows}
+    assert all(texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in out)
+    assert any(r.text != texts[r.doc_id] for r in out) and any(r.repeats > 1 for r in out)

@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,12 @@ BITS = 16
 # Letters that a digit or sign may stand for.
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-# A word of at least three letters spelled with gaps.
-_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_][ .*_-]){2,}[^\W\d_](?![^\W_])")
-_BEFORE, _AFTER = ".,;:?!\"'()[]*&#%<>", ".,;:?!\"'()[]*&#%<>$|+"
+# Signs that end a word are taken as punctuation, not as letters.
+_PUNCTUATION = "!|+"
+# A word of at least three letters or look-alikes spelled with gaps.
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W_26]|[@$])[ .*_-](?:(?:[^\W_26]|[@$!|+])[ .*_-])+(?:[^\W_26]|[@$])(?![^\W_])")
+_GAPS = " .*_-/"
+_BEFORE, _AFTER = ".,;:?!\"'()[]*&#%<>", ".,;:?!\"'()[]*&#%<>|+"
 
 
 class CharacterModel:
@@ -85,19 +89,21 @@ def restore_word(written: str, model: CharacterModel, change: float = 0.5) -> st
     """Likeliest plain word behind a written one.
 
     The lattice has, for every run of one character, its look-alike letters
-    (or the letter itself), once or twice if the run is longer. ``change`` is
+    (or the letter itself), once or twice if the run is longer. A gap such as a
+    hyphen stands for nothing or for a space between words. ``change`` is
     the cost of each look-alike. States are the last two characters; on a tie
     the alphabetically first word wins.
     """
-    plain = re.sub(r"[ .*_-]", "", written.lower())
-    paths = {"  ": (0.0, "")}
-    for char, run in groupby(plain):
-        count = len(list(run))
+    paths, done = {"  ": (0.0, "")}, []
+    for char, run in groupby(written.lower()):
+        count = sum(1 for _ in run)
         letters = LOOK_ALIKES.get(char, char)
         cost = change if char in LOOK_ALIKES else 0.0
+        texts = ["", " "] if char in _GAPS else [
+            letter * times for letter in letters for times in range(1, min(count, 2) + 1)]
         following: dict[str, tuple[float, str]] = {}
         for state, (total, word) in paths.items():
-            for text in [letter * times for letter in letters for times in range(1, min(count, 2) + 1)]:
+            for text in texts:
                 last, score = state, total - cost
                 for letter in text:
                     score += model.log_probability(last, letter)
@@ -105,11 +111,17 @@ def restore_word(written: str, model: CharacterModel, change: float = 0.5) -> st
                 if last not in following or (-score, word + text) < (-following[last][0], following[last][1]):
                     following[last] = (score, word + text)
         paths = following
-    return min((-(total + model.log_probability(state, " ")), word) for state, (total, word) in paths.items())[1]
+        if len(next(iter(paths.values()))[1]) > 64:  # what all paths share is settled
+            shared = commonprefix([word for _, word in paths.values()])
+            done.append(shared)
+            paths = {state: (total, word[len(shared):]) for state, (total, word) in paths.items()}
+    last = min((-(total + model.log_probability(state, " ")), word) for state, (total, word) in paths.items())[1]
+    return "".join([*done, last])
 
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _SIGN = np.array([chr(b) in LOOK_ALIKES for b in range(256)])
+_END_SIGN = np.array([chr(b) in LOOK_ALIKES and chr(b) not in _PUNCTUATION for b in range(256)])
 _GAP = np.array([chr(b) in " .*_-" for b in range(256)])
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 
@@ -117,8 +129,8 @@ _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 class Restorer:
     """Lower-cases a text and restores its disguised words; other words stay.
 
-    Disguised are words of up to 24 characters with a look-alike before a
-    letter or one letter three times in a row, and words spelled with gaps.
+    Disguised are words of any length with a look-alike next to a letter or one
+    letter three times in a row, and words spelled with gaps.
     """
 
     def __init__(self, model: CharacterModel) -> None:
@@ -130,12 +142,12 @@ class Restorer:
         if len(raw) < 3:
             return text.lower()
         letter, gap = _LETTER[raw], _GAP[raw]
-        single = letter[1:-1] & gap[2:] & gap[:-2]
-        if (single[2:] & single[:-2]).any():
-            data = _SPACED.sub(lambda m: self._restored(m[0]), data.decode()).encode()
+        spelled = (letter | _SIGN[raw])[:-1] & gap[1:]
+        if (spelled[2:] & spelled[:-2]).any():
+            data = _SPACED.sub(self._spaced, data.decode()).encode()
             raw = np.frombuffer(data, np.uint8)
             letter = _LETTER[raw]
-        sign = _SIGN[raw[:-1]] & letter[1:]
+        sign = (_SIGN[raw[:-1]] & letter[1:]) | (letter[:-1] & _END_SIGN[raw[1:]])
         sign[:-1] |= (raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & letter[2:]
         found = np.flatnonzero(sign)
         if not len(found):
@@ -150,9 +162,15 @@ class Restorer:
 
     def _word(self, written: str) -> str:
         core = written.lstrip(_BEFORE).rstrip(_AFTER)
-        return written.replace(core, self._restored(core)) if 3 <= len(core) <= 24 else written
+        return written.replace(core, self._restored(core)) if len(core) >= 3 else written
+
+    def _spaced(self, found: re.Match) -> str:
+        letters = re.sub(r"[ .*_-]", "", found[0])
+        return self._restored(letters) if any(c.isalpha() for c in letters) else found[0]
 
     def _restored(self, written: str) -> str:
+        if len(written) > 64:  # rarely seen twice
+            return restore_word(written, self.model)
         if written not in self.known:
             if len(self.known) >= 100_000:  # a cache alone; words decoded again give the same
                 self.known.clear()

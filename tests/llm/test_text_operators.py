@@ -131,6 +131,18 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert score[1] > 0.5 > max(score[2], score[3], score[4])
 
 
+# Disguised insults, made up for the test.
+def test_long_spaced_and_ending_disguises_are_restored(spark):
+    insults = "idiot stupid moron worthless".split()
+    docs = spark.createDataFrame([(t,) for t in invented(ENGLISH + insults, 200, 11)], "text string")
+    restore = toxicity.Restorer(toxicity.count_characters(docs))
+    assert restore("st" + "u" * 30 + "pid") == "stupid"
+    assert restore("1d10t-m0r0n-stup1d-w0rthless/1d10t") == "idiot moron stupid worthless idiot"
+    assert restore("an i d 1 0 t, worthle$$!") == "an idiot, worthless!"
+    assert restore("at 1 0 5 - 3 4") == "at 1 0 5 - 3 4"
+    assert len(restore("10" * 50_000 + "x")) >= 100_000
+
+
 def test_cotraining_tells_junk_from_text(spark):
     good, junk = invented(ENGLISH, 150, 6), [" ".join(f"{w}$$$" for w in t.split()) for t in invented(ENGLISH, 150, 7)]
     rows = [(k, t, "en", "s", int(k < 150), 5) for k, t in enumerate(good + junk)] + [(999, None, None, None, None, 5)]

@@ -4,7 +4,9 @@ Every line of a text is a paragraph. A sparse logistic regression on hashed
 words and word pairs gives each licence family a probability; one more model
 tells notices of any kind from running text. A family counts only if the
 paragraph also shares enough words with one of the family's templates; a
-notice without such a family is of the family ``unknown``.
+notice without such a family is of the family ``unknown``. Notices inside a
+longer line or across line breaks are found by the words of a template that
+stand together, and judged by the same classifier.
 """
 
 from __future__ import annotations
@@ -30,14 +32,25 @@ TEMPLATES = {
     "mit": ("Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the Software), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions:",
             "SPDX-License-Identifier: MIT"),
     "gpl-3.0": ("This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the "
                 "GNU General Public License as published by the Free Software Foundation, either version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+                "License, or (at your option) any later version.",
                 "SPDX-License-Identifier: GPL-3.0-or-later"),
     "bsd": ("Licensed under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met.", "SPDX-License-Identifier: BSD-3-Clause"),
+            "provided that the following conditions are met.",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met: Redistributions of source code must retain the above "
+            "copyright notice, this list of conditions and the following disclaimer.", "SPDX-License-Identifier: BSD-3-Clause"),
     "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.",
                      "SPDX-License-Identifier: CC-BY-NC-4.0"),
@@ -45,6 +58,8 @@ TEMPLATES = {
                   "This work is licensed under a Creative Commons Attribution 4.0 International License.",
                   "SPDX-License-Identifier: CC-BY-4.0"),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
                 "Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0"),
 }
 # Notices that name no known family.
@@ -65,6 +80,58 @@ class LicenceModel:
     scale: np.ndarray
     offset: np.ndarray
     templates: list[tuple[int, frozenset]]
+    passages: Passages
+
+
+@dataclass
+class Passages:
+    """The known families' templates: family, words in all, distinct words, and which of ``vocabulary`` each has."""
+
+    family: np.ndarray
+    length: np.ndarray
+    distinct: np.ndarray
+    vocabulary: np.ndarray
+    has: np.ndarray
+
+    @classmethod
+    def of(cls, notices: list[tuple[int, str]]) -> Passages:
+        words = [word_spans(lower_bytes(t))[0] for _, t in notices]
+        vocabulary = np.unique(np.concatenate(words))
+        has = np.stack([np.isin(vocabulary, w) for w in words], 1)
+        return cls(np.array([k for k, _ in notices]), np.array([len(w) for w in words]), has.sum(0), vocabulary, has)
+
+    def find(self, words: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
+        """(begin, end, family, share) of passages with at least this share of a template's words, best first.
+
+        A passage is as long as its template; none overlaps another.
+        """
+        place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        at = np.flatnonzero(self.vocabulary[place] == words)
+        kind = place[at]
+        likely = np.flatnonzero(self.has[np.unique(kind)].sum(0) >= least * self.distinct)
+        if not len(likely):
+            return []
+        order = np.argsort(kind, kind="stable")
+        before = np.full(len(at), -1)  # where the same word stood last
+        same = kind[order][1:] == kind[order][:-1]
+        before[order[1:][same]] = at[order[:-1][same]]
+        found = []
+        for k in likely.tolist():
+            own, size = self.has[kind, k], int(self.length[k])
+            # A word counts once in each window that begins after its last occurrence.
+            change = np.bincount(np.maximum(np.maximum(before[own], at[own] - size) + 1, 0), minlength=len(words) + 1)
+            count = np.cumsum(change - np.bincount(at[own] + 1, minlength=len(words) + 1))
+            begins = np.flatnonzero(count >= least * self.distinct[k])
+            for run in np.split(begins, np.flatnonzero(np.diff(begins) > 1) + 1) if len(begins) else []:
+                begin = int(run[np.argmax(count[run])])
+                found.append((begin, min(begin + size, len(words)), int(self.family[k]),
+                              float(count[begin] / self.distinct[k])))
+        free, kept = np.ones(len(words), bool), []
+        for passage in sorted(found, key=lambda f: (-f[3], f[0] - f[1], f)):
+            if free[passage[0]: passage[1]].all():
+                free[passage[0]: passage[1]] = False
+                kept.append(passage)
+        return kept
 
 
 def _paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,9 +142,13 @@ def _paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     after = np.append(words[1:], np.uint64(0))[: len(words)]
     if len(line):
         after[np.append(np.diff(line) > 0, True)] = 0
-    pairs = mix(words * np.uint64(3) + after)
+    return words, np.stack(_hashed(words, after), 1), line
+
+
+def _hashed(words: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the words, and of each with the one after it."""
     mask = np.uint64((1 << BITS) - 1)
-    return words, np.stack([words & mask, pairs & mask], 1).astype(np.int64), line
+    return (words & mask).astype(np.int64), (mix(words * np.uint64(3) + after) & mask).astype(np.int64)
 
 
 def _row(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +174,7 @@ def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
     families = sorted(TEMPLATES)
     templates = [(k, _word_set(t)) for k, name in enumerate(families) for t in TEMPLATES[name]]
     notices = [(k, t) for k, name in enumerate(families) for t in TEMPLATES[name]]
+    passages = Passages.of(notices)
     notices += [(len(families), t) for t in OTHER_NOTICES]
     # Variants: one word left out, or other words in front.
     varied = [(k, v) for k, t in notices for words in [t.split()]
@@ -127,17 +199,18 @@ def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
         w = fit_logistic(rows, label, 1 << BITS, 1e-5, 60, 0.3, weights=(~held).astype(float))
         weights[:, k], bias[k] = w[:-1], w[-1]
         scale[k], offset[k] = calibrate(scores(rows, w)[held], label[held])
-    return LicenceModel(families, weights, bias, scale, offset, templates)
+    return LicenceModel(families, weights, bias, scale, offset, templates, passages)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
-                  similarity: float = 0.6, resemblance: float = 0.25) -> DataFrame:
+                  similarity: float = 0.6, resemblance: float = 0.25, containment: float = 0.85) -> DataFrame:
     """Licence notices of every document: doc_id, n_notices, families, notices.
 
     ``notices`` lists (line, family, probability, similarity) in text order,
     ``families`` the distinct known ones by name. A known family needs the
     ``similarity`` with one of its templates, an unknown one a ``resemblance``
-    to any notice. A document with a NULL text
+    to any notice. Inside a line or across lines, a known family needs the
+    ``containment``, a share of a template's words. A document with a NULL text
     or without a notice has empty lists. Repeated rows give repeated results.
     """
     def run(text: str | None) -> tuple[int, list, list]:
@@ -160,6 +233,15 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
                 near = max(_overlap(own, t) for _, t in model.templates)
                 if p[k, -1] >= least and near >= resemblance:
                     found.append((int(line[first[k]]), UNKNOWN, float(p[k, -1]), near))
+        for begin, end, k, near in model.passages.find(words, containment):
+            lines, name = (int(line[begin]), int(line[end - 1])), model.families[k]
+            inside = np.concatenate(_hashed(words[begin:end], np.append(words[begin + 1: end], np.uint64(0))))
+            z = model.weights[inside, k].sum() / np.sqrt(len(inside))
+            p = float(sigmoid((z + model.bias[k]) * model.scale[k] + model.offset[k]))
+            if p >= least and not any(lines[0] <= f[0] <= lines[1] and f[1] == name for f in found):
+                found = [f for f in found if f[1] != UNKNOWN or not lines[0] <= f[0] <= lines[1]]
+                found.append((lines[0], name, p, near))
+        found.sort(key=lambda f: f[0])
         return len(found), sorted({f[1] for f in found} - {UNKNOWN}), [
             dict(zip(("line", "family", "probability", "similarity"), f)) for f in found]
 

@@ -165,6 +165,19 @@ def test_licence_notices(spark, corpus):
     assert [found[k].n_notices for k in (2, 3, 4)] == [0, 0, 0]
 
 
+def test_licence_notices_inside_and_across_lines(spark, corpus):
+    model = licence_scan.fit_licences(corpus)
+    full = next(t for t in licence_scan.TEMPLATES["mit"] if "sublicense" in t)
+    words, many = full.split(), " ".join(ENGLISH[:12])
+    wrapped = "\n".join(" ".join(words[k:k + 11]) for k in range(0, len(words), 11))
+    docs = spark.createDataFrame([
+        (1, full), (2, f"{many}\n{wrapped}\n{many}"), (3, f"{many} Released under the MIT License. {many}"),
+        (4, f"{many} released under the license of the house {many}"), (5, f"{many} Licensed under CC BY-NC 4.0. {many}")],
+        "doc_id long, text string")
+    found = {r.doc_id: r.families for r in licence_scan.scan_licences(docs, model).collect()}
+    assert found == {1: ["mit"], 2: ["mit"], 3: ["mit"], 4: [], 5: ["cc-by-nc-4.0"]}
+
+
 def test_mixture_meets_every_budget(spark):
     draw = np.random.default_rng(8)
     rows = [(k, "w " * int(draw.integers(0, 40)), [None, "a", "b", "c"][min(3, int(draw.integers(0, 9)))]) for k in range(900)]

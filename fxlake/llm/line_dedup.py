@@ -136,7 +136,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
     index = LineIndex(spark, folder, min_docs)
     for number in range(batches):
         index.add(str(number), counted.where(F.col("batch") == number).drop("batch"))
-    return drop_lines(docs, index.common())
+    # Written first, so that Spark knows how many there are and can split a line that most documents hold.
+    return drop_lines(docs, index.common().checkpoint())
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

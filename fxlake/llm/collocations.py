@@ -16,6 +16,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -99,7 +100,7 @@ class Phrases(NamedTuple):
         model = np.where(same, model, state)
         kept, state = np.unique(model, return_inverse=True)
         arcs = np.isin(self.pair, kept)
-        columns = (self.words, self.first, self.second, self.count, state, sizes[kept], self.third[arcs], self.count3[arcs])
+        columns = (self.words, np.diff(self.first, prepend=0), self.second, self.count, state, sizes[kept], self.third[arcs], self.count3[arcs])
         return pickle.dumps([c if c.dtype == np.uint64 else c.astype(np.min_scalar_type(int(c.max(initial=0))))
                              for c in columns])
 
@@ -108,6 +109,7 @@ class Phrases(NamedTuple):
         """All phrases that an automaton accepts."""
         words, *rest = pickle.loads(automaton)
         first, second, count, state, sizes, third, count3 = (c.astype(np.int64) for c in rest)
+        first = np.cumsum(first)  # stored as differences, which are small
         begin, many = (np.cumsum(sizes) - sizes)[state], sizes[state]
         pair = np.repeat(np.arange(len(first)), many)
         arc = np.arange(len(pair)) + np.repeat(begin - (np.cumsum(many) - many), many)
@@ -134,25 +136,27 @@ def _shard(text: bytes) -> tuple[Phrases, np.ndarray, list[bytes]]:
     return (Phrases(words, pairs // size, pairs % size, count, longer // size, longer % size, count3), counts, spelled)
 
 
-_SHARD_SCHEMA = "lang string, part int, data binary, code long, word string, n long"
+_ROWS = "lang string, part int, kind int, data binary"
 
 
-def _shards(texts: DataFrame, ranges: int, shard_bytes: int) -> DataFrame:
-    """Automata of text shards by range (lang, part, data), and counted words (lang, code, word, n)."""
-    fields = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("data", pa.binary()),
-                        ("code", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
+def _batch(schema: str, lang: str, columns: list) -> pa.RecordBatch:
+    """Rows of one language; ``columns`` are all but the first of ``schema``."""
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    arrow = {"int": pa.int32(), "long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(columns[0]), pa.string()), *(pa.array(c, arrow[t]) for c, t in zip(columns, types[1:]))], names)
+
 
-    def rows(lang: str, held: list[bytes]) -> Iterator[pa.RecordBatch]:
+def _shards(texts: DataFrame, ranges: int, shard_bytes: int) -> DataFrame:
+    """By language and range: automata of text shards (kind 0) and their words with counts (kind 1)."""
+    def rows(lang: str, held: list[bytes]) -> pa.RecordBatch:
         phrases, counts, spelled = _shard(b"\n".join(held))
-        cut = [(part, sub.automaton()) for part, sub in phrases.ranges(ranges)]
-        some, many = len(cut), len(spelled)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([lang] * (some + many), pa.string()),
-            pa.array([part for part, _ in cut] + [None] * many, pa.int32()),
-            pa.array([data for _, data in cut] + [None] * many, pa.binary()),
-            pa.array([None] * some + phrases.words.view(np.int64).tolist(), pa.int64()),
-            pa.array([None] * some + spelled, pa.binary()).cast(pa.string()),
-            pa.array([None] * some + counts.tolist(), pa.int64())], schema=fields)
+        made = [(part, 0, sub.automaton()) for part, sub in phrases.ranges(ranges)]
+        part = prefix_range(phrases.words, phrases.words, ranges)
+        for k in np.unique(part):
+            some = np.flatnonzero(part == k)
+            made.append((int(k), 1, pickle.dumps((b" ".join([spelled[i] for i in some]), counts[some].tolist()))))
+        return _batch(_ROWS, lang, list(zip(*made)) or [[], [], []])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, sizes = defaultdict(list), defaultdict(int)
@@ -161,12 +165,12 @@ def _shards(texts: DataFrame, ranges: int, shard_bytes: int) -> DataFrame:
                 held[lang].append(text)
                 sizes[lang] += len(text)
                 if sizes[lang] >= shard_bytes:
-                    yield from rows(lang, held.pop(lang))
+                    yield rows(lang, held.pop(lang))
                     del sizes[lang]
         for lang, some in held.items():
-            yield from rows(lang, some)
+            yield rows(lang, some)
 
-    return texts.mapInArrow(run, _SHARD_SCHEMA)
+    return texts.mapInArrow(run, _ROWS)
 
 
 def _by_range(rows: DataFrame) -> DataFrame:
@@ -175,8 +179,6 @@ def _by_range(rows: DataFrame) -> DataFrame:
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[tuple[int, bytes]]]]:
     """Rows (lang, part, kind, data) of a sorted partition by (lang, part), read one after another."""
-    from itertools import groupby
-
     rows = (row for batch in slices(batches, 100) for row in zip(*(c.to_pylist() for c in batch.columns)))
     for key, group in groupby(rows, lambda row: row[:2]):
         yield key, (row[2:] for row in group)
@@ -192,24 +194,48 @@ def _united(automata: Iterable[bytes]) -> Phrases:
     return Phrases.union(whole)
 
 
+def _counted(words: Iterable[bytes]) -> dict[bytes, int]:
+    """Words with their counts in all shards."""
+    total: dict[bytes, int] = defaultdict(int)
+    for data in words:
+        spelled, counts = pickle.loads(data)
+        for word, n in zip(spelled.split(b" "), counts):
+            total[word] += n
+    return total
+
+
 def _frequent(shards: DataFrame, ranges: int, least: int) -> DataFrame:
-    """Unite each range; its frequent phrases stay there (kind 0), and go where their last two words are (kind 1)."""
+    """Unite each range. Frequent phrases stay there (kind 0) and go where their last two words are (kind 1).
+
+    Frequent words come as rows (kind 2: code, word, n), and so does the number of all words (kind 3: n).
+    """
+    schema = f"{_ROWS}, code long, word string, n long"
+
+    def phrase_rows(part: int, phrases: Phrases) -> Iterator[tuple]:
+        common = phrases.only(np.flatnonzero(phrases.count >= least), np.flatnonzero(phrases.count3 >= least))
+        yield part, 0, common.automaton(), None, None, None
+        a, b, c = (common.words[k] for k in (common.first[common.pair], common.second[common.pair], common.third))
+        goal = prefix_range(b, c, ranges)
+        columns = np.stack([a.view(np.int64), b.view(np.int64), c.view(np.int64), common.count3,
+                            common.count[common.pair]])
+        for k in np.unique(goal):
+            yield int(k), 1, pickle.dumps(columns[:, goal == k]), None, None, None
+
+    def word_rows(part: int, total: dict[bytes, int]) -> Iterator[tuple]:
+        common = [word for word, n in total.items() if n >= least]
+        codes, _, _ = word_spans(b" ".join(common), _WORD_BYTES)
+        for word, code in zip(common, codes.view(np.int64).tolist()):
+            yield part, 2, None, code, word.decode("utf-8", "replace"), total[word]
+        yield part, 3, None, None, None, sum(total.values())
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang, part), group in _groups(batches):
-            phrases = _united(data for _, data in group)
-            common = phrases.only(np.flatnonzero(phrases.count >= least), np.flatnonzero(phrases.count3 >= least))
-            rows = [(part, 0, common.automaton())]
-            a, b, c = (common.words[k] for k in (common.first[common.pair], common.second[common.pair], common.third))
-            goal = prefix_range(b, c, ranges)
-            columns = np.stack([a.view(np.int64), b.view(np.int64), c.view(np.int64), common.count3,
-                                common.count[common.pair]])
-            rows += [(int(k), 1, pickle.dumps(columns[:, goal == k])) for k in np.unique(goal)]
-            parts, kinds, data = zip(*rows)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([lang] * len(rows)), pa.array(parts, pa.int32()), pa.array(kinds, pa.int32()),
-                pa.array(data, pa.binary())], ["lang", "part", "kind", "data"])
-
-    return _by_range(shards).mapInArrow(run, "lang string, part int, kind int, data binary")
+            for kind, rows in groupby(group, lambda row: row[0]):
+                data = (d for _, d in rows)
+                made = word_rows(part, _counted(data)) if kind else phrase_rows(part, _united(data))
+                yield _batch(schema, lang, list(zip(*made)))
+
+    return _by_range(shards).mapInArrow(run, schema)
 
 
 def _candidates(frequent: DataFrame, share: float) -> DataFrame:
@@ -231,22 +257,17 @@ def _candidates(frequent: DataFrame, share: float) -> DataFrame:
                 b, c = (np.searchsorted(pairs.words, w.view(np.uint64)) for w in columns[1:3])
                 place = np.searchsorted(keys, b * size + c)
                 np.maximum.at(within, place, columns[3])
-                yield _batch(lang, [*columns, pairs.count[place]])
+                yield _batch(schema, lang, [*columns, pairs.count[place]])
             alone = within < share * pairs.count
             missing = [None] * int(alone.sum())
-            yield _batch(lang, [pairs.words[pairs.first[alone]].view(np.int64), pairs.words[pairs.second[alone]].view(np.int64),
+            yield _batch(schema, lang, [pairs.words[pairs.first[alone]].view(np.int64), pairs.words[pairs.second[alone]].view(np.int64),
                                 missing, pairs.count[alone], missing, missing])
 
-    def _batch(lang: str, columns: list) -> pa.RecordBatch:
-        arrays = [pa.array(c, pa.int64()) for c in columns]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(arrays[0]), pa.string()), *arrays],
-                                          [field.split()[0] for field in schema.split(", ")])
-
     return _by_range(frequent).mapInArrow(run, schema)
 
 
 def mine_collocations(docs: DataFrame, least: int = 10, top: int = 2000, share: float = 0.5,
-                      shard_bytes: int = 8_000_000) -> DataFrame:
+                      shard_bytes: int = 4_000_000) -> DataFrame:
     """The ``top`` phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
     ``docs`` needs lang and text. A-Z are lower-cased; words end at blanks and tabs,
@@ -263,13 +284,10 @@ def mine_collocations(docs: DataFrame, least: int = 10, top: int = 2000, share:
     checkpoint_root(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shards = _shards(texts, ranges, shard_bytes).checkpoint()
-    automata = shards.where("part is not null").select("lang", "part", F.lit(0).alias("kind"), "data")
-    found = _candidates(_frequent(automata, ranges, least), share).checkpoint()
-
-    words = shards.where("part is null").groupBy("lang", "code", "word").agg(F.sum("n").alias("n")).checkpoint()
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = words.where(F.col("n") >= least)
+    frequent = _frequent(_shards(texts, ranges, shard_bytes), ranges, least).checkpoint()
+    found = _candidates(frequent.where("kind < 2").select("lang", "part", "kind", "data"), share).checkpoint()
+    known = frequent.where("kind = 2")
+    sizes = frequent.where("kind = 3").groupBy("lang").agg(F.sum("n").alias("n"))
     for k in (1, 2, 3):
         found = found.join(known.select("lang", F.col("code").alias(f"w{k}"), F.col("word").alias(f"word{k}"),
                                         F.col("n").alias(f"n{k}")), ["lang", f"w{k}"], "inner" if k < 3 else "left")

@@ -3,7 +3,8 @@
 Raw records are kept as JSON text (schema on read). These helpers pull the
 fields the models read and type them the way the staging model defines:
 
-* a missing key, JSON ``null``, or a record that is not an object gives NULL;
+* a missing key, JSON ``null``, or a record that is not exactly one JSON object gives NULL;
+* of a repeated key, the last value counts;
 * prices accept a JSON number or a string holding a decimal number;
 * the quote time must be an integer (epoch seconds);
 * the currency code keeps strings exactly and renders any other JSON value as
@@ -16,9 +17,11 @@ case-sensitive, so a misspelt ``varbid`` is not ``varBid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.functions.text import STRICT_JSON, keep_last_of_repeated_keys, once
+
 # Top-level keys of a quote record that the models read, spelled as the feed spells them.
 QUOTE_FIELDS = ("code", "codein", "high", "low", "varBid", "pctChange", "bid", "ask", "timestamp")
 
@@ -37,9 +40,23 @@ _STRING_SCHEMA = "struct<" + ", ".join(
 _VARIANT_SCHEMA = "struct<" + ", ".join(f"`{f}`: variant" for f in QUOTE_FIELDS) + ">"
 
 
+def _only_record(raw: Column, schema: str) -> Column:
+    """The record as a struct of ``schema``, or NULL unless the text is exactly one JSON object.
+
+    A parser may stop after the first object, so the record is read as the first of two
+    in an array: the second must follow right after it.
+    """
+    keep_last_of_repeated_keys(SparkSession.active())
+    marked = schema.replace("struct<", "struct<`end of record`: boolean, ")
+    pair = F.from_json(F.concat(F.lit("["), raw, F.lit(',{"end of record":true}]')), f"array<{marked}>", STRICT_JSON)
+    return once(pair, lambda found: F.when(
+        (F.size(found) == 2) & F.try_element_at(found, F.lit(2))["end of record"],
+        F.element_at(found, 1).dropFields("`end of record`")))
+
+
 def quote_fields(raw: Column) -> Column:
     """Struct of the quote fields of a JSON record, each as text or NULL; codein as VARIANT."""
-    return F.from_json(raw, _STRING_SCHEMA)
+    return _only_record(raw, _STRING_SCHEMA)
 
 
 def quote_fields_typed(raw: Column) -> Column:
@@ -48,7 +65,7 @@ def quote_fields_typed(raw: Column) -> Column:
     Keeps the JSON type of every value, for checks that must tell a string
     from a number or a boolean.
     """
-    return F.from_json(raw, _VARIANT_SCHEMA)
+    return _only_record(raw, _VARIANT_SCHEMA)
 
 
 def decimal_or_null(text: Column) -> Column:

@@ -6,20 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fxlake.functions.json_fields import is_falsy_json
+from fxlake.functions.text import json_elements, starts_with
 
 
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def top_level_records(v: Column) -> Column:
-    """Records of a parsed JSON document: an array's elements, or a lone object.
-
-    NULL (no records) when the document failed to parse or is any other value.
-    """
-    kind = F.schema_of_variant(v)
-    return (F.when(kind.startswith("ARRAY"), v.cast("array<variant>"))
-             .when(kind.startswith("OBJECT"), F.array(v)))
+def top_level_records(text: Column) -> Column:
+    """Records of a JSON text: an array's elements, or a lone object; NULL for anything else."""
+    return F.when(starts_with(text, "[", "{"), json_elements(text))
 
 
 def fill_codes(record: Column, base: Column, quote: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.keys import split_pair
 from fxlake.functions.records import fill_codes
-from fxlake.functions.text import json_document
+from fxlake.functions.text import json_elements
 from fxlake.operators.series import checkpointed
 from fxlake.plans.refresh import append_load, next_load_id, next_load_time
 from fxlake.plans.staging import type_records
@@ -26,8 +26,8 @@ LAYERS = ("raw", "landing", "response")
 def _repaired(rows: DataFrame) -> DataFrame:
     """``raw_data`` with codes filled from the pair that ``source_file`` names, if valid."""
     name = F.regexp_replace(F.regexp_extract("source_file", r"([^/]*)$", 1), r"\.json$", "")
-    parsed = rows.withColumn("_p", split_pair(name)).withColumn("_d", json_document(F.col("raw_data")))
-    fixed = fill_codes(F.col("_d"), F.col("_p.base"), F.col("_p.quote"))["record"]
+    parsed = rows.withColumn("_p", split_pair(name)).withColumn("_d", json_elements(F.col("raw_data")))
+    fixed = fill_codes(F.col("_d")[0], F.col("_p.base"), F.col("_p.quote"))["record"]
     record = F.when(F.col("_p.valid") & F.col("_d").isNotNull(), fixed).otherwise(F.col("raw_data"))
     return parsed.withColumn("raw_data", record).drop("_p", "_d")
 

@@ -14,7 +14,7 @@ models unnoticed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.functions.json_fields import (
@@ -23,6 +23,7 @@ from fxlake.functions.json_fields import (
     integer_or_null,
     json_type,
     quote_fields,
+    quote_fields_typed,
 )
 from fxlake.functions.keys import epoch_to_timestamp, surrogate_key
 from fxlake.operators.dedupe import newest_per_key
@@ -117,22 +118,22 @@ def unparseable_fields(raw: DataFrame) -> DataFrame:
     nor a string holding a decimal number; the quote time must be an integer.
     ``value`` is the offending JSON value as compact JSON text.
     """
-    from fxlake.functions.json_fields import quote_fields_typed
-
-    fields = list(PRICE_FIELDS) + ["timestamp"]
-    rec_text = quote_fields(F.col("raw_data"))
-    rec_json = quote_fields_typed(F.col("raw_data"))
-    checks = []
-    for f in fields:
-        text = rec_text[f]
-        parsed = integer_or_null(text) if f == "timestamp" else decimal_or_null(text)
-        bad = text.isNotNull() & parsed.isNull()
-        # Strings are re-quoted; other values keep their own compact text and key order.
-        value = F.when(json_type(rec_json[f]) == "string", F.to_json(rec_json[f])).otherwise(text)
-        checks.append(F.when(bad, F.struct(F.lit(f).alias("field"), value.alias("value"))))
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (raw.select("load_id", "source_file", "row_pos", F.explode(found).alias("_bad"))
-               .select("load_id", "source_file", "row_pos", "_bad.field", "_bad.value"))
+    keys = ("load_id", "source_file", "row_pos", "raw_data")
+
+    def rejected(name: str) -> Column:
+        parsed = integer_or_null(F.col(name)) if name == "timestamp" else decimal_or_null(F.col(name))
+        return F.when(F.col(name).isNotNull() & parsed.isNull(), F.struct(F.lit(name).alias("field"),
+                                                                          F.col(name).alias("text")))
+
+    fields = raw.select(*keys, F.inline(F.array(quote_fields(F.col("raw_data")))))
+    found = fields.select(*keys, F.explode(F.array_compact(F.array(
+        *[rejected(name) for name in (*PRICE_FIELDS, "timestamp")]))).alias("bad"))
+    # Only rejected records are parsed again, for the JSON type: strings are quoted
+    # anew, other values keep their own compact text and key order.
+    typed = found.select("*", F.inline(F.array(quote_fields_typed(F.col("raw_data")))))
+    value = F.coalesce(*[F.when(F.col("bad.field") == name, F.col(name)) for name in (*PRICE_FIELDS, "timestamp")])
+    return typed.select("load_id", "source_file", "row_pos", "bad.field",
+                        F.when(json_type(value) == "string", F.to_json(value)).otherwise(F.col("bad.text")).alias("value"))
 
 
 # DuckDB SQL over a table named raw_quotes: every raw row typed, with lineage.

@@ -49,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; a shared folder is required on a cluster")
     path = tempfile.mkdtemp(prefix="fxlake-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
 
 

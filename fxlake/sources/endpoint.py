@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.keys import split_pair
 from fxlake.functions.records import fill_codes, top_level_records
-from fxlake.functions.text import json_document
 
 RESPONSE_SCHEMA = "pair STRING, days INT, requested_at TIMESTAMP_NTZ, status INT, body STRING"
 
@@ -77,21 +76,19 @@ def validate_requests(requests: DataFrame) -> DataFrame:
                     .select("request_id", "pair", "_p.valid", "_p.base", "_p.quote"))
 
 
-def with_document(responses: DataFrame) -> DataFrame:
-    """Responses with the parsed body ``doc`` (NULL unless an array or object) and pair parts."""
-    doc = json_document(F.col("body"))
-    kind = F.schema_of_variant(doc)
-    usable_doc = F.when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), doc)
-    return responses.select("*", usable_doc.alias("doc"), split_pair(F.col("pair")).alias("_p"))
+def with_records(responses: DataFrame) -> DataFrame:
+    """Responses with the body's ``elements`` (NULL unless an array or object) and pair parts."""
+    return responses.select("*", top_level_records(F.col("body")).alias("elements"),
+                            split_pair(F.col("pair")).alias("_p"))
 
 
 def repaired_records(responses: DataFrame) -> DataFrame:
     """Records of usable 200 responses with codes filled from the pair, in body order."""
-    rows = with_document(responses).where((F.col("status") == 200) & F.col("_p.valid")
-                                          & F.col("doc").isNotNull())
+    rows = with_records(responses).where((F.col("status") == 200) & F.col("_p.valid")
+                                          & F.col("elements").isNotNull())
     exploded = rows.select("response_id", "pair", F.col("_p.base").alias("_b"),
                            F.col("_p.quote").alias("_q"),
-                           F.posexplode(top_level_records(F.col("doc"))).alias("pos", "_e"))
+                           F.posexplode("elements").alias("pos", "_e"))
     fixed = fill_codes(F.col("_e"), F.col("_b"), F.col("_q"))
     return exploded.select("response_id", F.col("pos").cast("bigint"), "pair",
                            fixed["record"].alias("record"),
@@ -103,9 +100,9 @@ def failed_fetches(responses: DataFrame) -> DataFrame:
     """Responses that cannot be landed, with the reason and whether each is its pair's latest."""
     w = Window.partitionBy("pair").orderBy(F.col("requested_at").desc(),
                                            F.col("response_id").desc())
-    rows = with_document(responses).withColumn("latest", F.row_number().over(w) == 1)
+    rows = with_records(responses).withColumn("latest", F.row_number().over(w) == 1)
     reason = (F.when(F.col("status") != 200, F.lit("status"))
-               .when(F.col("doc").isNull(), F.lit("bad_body")))
+               .when(F.col("elements").isNull(), F.lit("bad_body")))
     return (rows.select("response_id", "pair", "requested_at", "status", reason.alias("reason"),
                         "latest")
                 .where(F.col("reason").isNotNull()))
@@ -137,12 +134,12 @@ def landing_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
     functions, so no records are shuffled.
     """
     pairs = requested_pairs(requests)
-    answers = with_document(latest_answers(responses)).drop("_p")
+    answers = with_records(latest_answers(responses)).drop("_p")
     joined = pairs.join(answers, "pair", "left")
     reason = (F.when(F.col("response_id").isNull(), F.lit("no_answer"))
                .when(F.col("status") != 200, F.lit("status"))
-               .when(F.col("doc").isNull(), F.lit("bad_body")))
-    recs = top_level_records(F.col("doc"))
+               .when(F.col("elements").isNull(), F.lit("bad_body")))
+    recs = F.col("elements")
     fixed = F.transform(recs, lambda e: fill_codes(e, F.col("base"), F.col("quote"))["record"])
     content = F.concat(F.lit("["), F.array_join(fixed, ","), F.lit("]"))
     return joined.select(

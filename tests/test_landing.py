@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxlake import queries
-from fxlake.functions.text import json_document
+from fxlake.functions.text import json_elements
 from fxlake.plans import refresh
 from fxlake.sources import endpoint, landing
 from fxlake.sources.tables import read_text_file, write_text_file
@@ -227,10 +227,23 @@ def test_fill_codes_rule(spark, code, filled):
     assert json.loads(out["y"]["record"]) == {"bid": "2", "code": "USD", "codein": "BRL"}
 
 
-def test_only_whole_texts_are_json_documents(spark):
-    texts = ["[1, 2]", '{"a": 1}', "7", "[1] [2]", "[1]]", "1,2", "", "[1", None]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_document(F.col("t")).alias("d"))
-    assert [r.d is not None for r in rows.collect()] == [True] * 3 + [False] * 6
+def test_only_whole_texts_are_json(spark):
+    good = {"[1, 2]": "[1,2]", ' {"a": 1}\n': '[{"a":1}]', "7": "[7]", "null": "[null]", " [ ] ": "[]",
+            '[null, "5", 5, [1]]': '[null,"5",5,[1]]', '[{"a": 1, "b": 3, "a": 2}]': '[{"a":2,"b":3}]'}
+    bad = ["[1] [2]", "[1]]", "1,2", "", "[1", None, "{'a': 1}", "[NaN]", "[-Infinity]", "[1,]", '{"a": 01}',
+           '{"a": 1} x', "[1] /* c */", '[1], ["end of text"]']
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    found = [r[0] for r in rows.select(F.to_json(json_elements(F.col("t")))).collect()]
+    assert found == [*good.values(), *[None] * len(bad)]
+
+
+def test_an_array_larger_than_one_variant_value_loads(spark):
+    filler = "x" * 1_000_000
+    text = "[" + ",".join(f'{{"n": {n}, "t": "{filler}"}}' for n in range(140)) + "]"
+    files = spark.createDataFrame([(1, "landing/A-B.json", dt.datetime(2024, 1, 1), len(text), bytearray(text, "ascii"))],
+                                  "file_id BIGINT, path STRING, modified_at TIMESTAMP_NTZ, size BIGINT, content BINARY")
+    found = landing.scan_landing_records(files).select("pos", F.length("record").alias("n")).collect()
+    assert [r["pos"] for r in found] == list(range(140)) and min(r["n"] for r in found) > 1_000_000
 
 
 def test_numbered_text_file_survives_a_stop_before_the_rename(spark, tmp_path):

@@ -177,3 +177,12 @@ def test_models_do_not_depend_on_partitioning_or_zone(spark, data_root, zone, pa
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert all(x == y or abs(x - y) < 1e-9 * max(1.0, abs(y)) for x, y in zip(a, b))
+
+
+def test_records_that_are_not_one_json_object_give_no_values(spark):
+    # Made-up records: single quotes, text after the object, two objects, NaN; the last one repeats a key.
+    good = '{"code": "USD", "bid": "1", "timestamp": 5}'
+    texts = ["{'code': 'USD', 'bid': '1', 'timestamp': 5}", f"{good} x", f"{good},{good}", '{"code": "USD", "bid": NaN}',
+             f"[{good}]", '{"code": "EUR", "timestamp": 5, "bid": "1", "bid": "2"}']
+    rows = staging_quotes(raw_rows(spark, texts), dedupe=False).select("currency", "bid").collect()
+    assert sorted(map(str, map(tuple, rows))) == ["('EUR', 2.0)"] + ["(None, None)"] * 5

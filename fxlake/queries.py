@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.plans import (analytics, conversion, export, history, incremental, quality, raw_audit,
-                          recovery, refresh, risk)
+from fxlake.plans import (analytics, conversion, export, history, incremental, published, quality,
+                          raw_audit, recovery, refresh, risk)
 from fxlake.plans.fact import FACT_COLUMNS
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
 from fxlake.sources import endpoint, landing
 from fxlake.operators import checks
 from fxlake.session import new_work_dir
-from fxlake.sources.tables import publish_view, read_table, read_versioned, replace_table
+from fxlake.sources.tables import publish_view, read_table, read_versioned, replace_table, table_path
 from fxlake.streaming import jobs as streaming
 
 
@@ -292,6 +292,13 @@ def daily_quote_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                  strict=False, fail_on_checks=False)
 
 
+def refresh_published_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The published fact after a load that came later than its publication."""
+    return published.refresh_published(
+        read_table(spark, folder, "pair_requests"), read_table(spark, folder, "api_responses"),
+        table_path(folder, "raw_quotes"), new_work_dir(spark, "published"))
+
+
 def reset_and_reload(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.reset_and_reload(read_table(spark, folder, "landing_files"),
                                     new_work_dir(spark, "reset"))

@@ -8,6 +8,8 @@ the new version, and a job stopped midway leaves the previous version current.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
+def move_files(spark: SparkSession, pattern: str, target: Callable[[str], str], threads: int = 16) -> None:
+    """Move every file that matches ``pattern`` to ``target(path)``, replacing what is there."""
+    fs, hpath, jvm = _fs(spark, pattern)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+
+    def move(path) -> None:
+        context.rename(path, jvm.org.apache.hadoop.fs.Path(target(path.toString())), options)
+
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(move, [status.getPath() for status in fs.globStatus(hpath) or []]))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller has made itself in this run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
-_EPOCH_ZERO = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+EPOCH_ZERO = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def surrogate_key(code: Column, epoch: Column) -> Column:
@@ -28,7 +28,7 @@ def epoch_to_timestamp(epoch: Column) -> Column:
     so the result never depends on the session time zone.
     """
     in_range = epoch.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_add("SECOND", epoch, F.expr(_EPOCH_ZERO)))
+    return F.when(in_range, F.timestamp_add("SECOND", epoch, F.expr(EPOCH_ZERO)))
 
 
 def split_pair(pair: Column) -> Column:

@@ -284,6 +284,14 @@ def fetch_and_land_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return landed
 
 
+def fetch_with_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded answers stand in for the endpoint, so there is nothing to wait for."""
+    return refresh.fetch_with_retries(
+        read_table(spark, folder, "pair_requests"),
+        endpoint.recorded_answers(read_table(spark, folder, "api_responses")),
+        f"{new_work_dir(spark, 'retries')}/landing", wait=0)
+
+
 def daily_quote_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "refresh")
     return refresh.daily_refresh(read_table(spark, folder, "pair_requests"),

@@ -50,7 +50,8 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int =
     """Fetch every (pair, days) request on the executors; one row per request.
 
     Requests without a pair or a positive number of days are not sent. Each
-    answer gets a unique ``response_id``, so it can be landed as it is.
+    answer gets a unique ``response_id``, so it can be landed as it is. An endpoint
+    that cannot be reached (refused, timed out) gives a row without status and body.
 
     ``partitions`` bounds how many requests run at once. Task retries repeat
     requests, so persist the result before using it twice.
@@ -59,9 +60,13 @@ def fetch_responses(requests: DataFrame, transport: Transport, partitions: int =
         for batch in batches:
             out = []
             for pair, days in zip(batch["pair"], batch["days"]):
-                status, body = transport(pair, int(days))
+                try:
+                    status, body = transport(pair, int(days))
+                except OSError:  # what urllib and sockets raise
+                    status, body = None, None
                 out.append((pair, int(days), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body))
-            yield pd.DataFrame(out, columns=["pair", "days", "requested_at", "status", "body"])
+            yield pd.DataFrame(out, columns=["pair", "days", "requested_at", "status", "body"]) \
+                .astype({"status": "Int32"})
 
     return (requests.select("pair", F.col("days").cast("int"))
                     .where(F.col("pair").isNotNull() & (F.col("days") > 0))
@@ -101,7 +106,8 @@ def failed_fetches(responses: DataFrame) -> DataFrame:
     w = Window.partitionBy("pair").orderBy(F.col("requested_at").desc(),
                                            F.col("response_id").desc())
     rows = with_records(responses).withColumn("latest", F.row_number().over(w) == 1)
-    reason = (F.when(F.col("status") != 200, F.lit("status"))
+    reason = (F.when(F.col("status").isNull(), F.lit("no_answer"))
+               .when(F.col("status") != 200, F.lit("status"))
                .when(F.col("elements").isNull(), F.lit("bad_body")))
     return (rows.select("response_id", "pair", "requested_at", "status", reason.alias("reason"),
                         "latest")
@@ -126,17 +132,33 @@ def latest_answers(responses: DataFrame) -> DataFrame:
                      .select("pair", "_a.response_id", "_a.status", "_a.body"))
 
 
-def landing_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each requested pair: its answer, the skip reason if any, and the repaired file.
+Answers = Callable[[DataFrame, int], DataFrame]
+
+
+def live_answers(requests: DataFrame, transport: Transport, partitions: int = 8) -> Answers:
+    """Answers to attempts at the endpoint itself; a pair on several lines gets its longest history."""
+    wanted = requests.where(F.col("active")).groupBy("pair").agg(F.max("days").alias("days"))
+    return lambda pairs, attempt: fetch_responses(wanted.join(pairs, "pair", "left_semi"), transport, partitions)
+
+
+def recorded_answers(responses: DataFrame) -> Answers:
+    """Answers from a table: a pair's first attempt gets its latest row, each further one the next older."""
+    newest = Window.partitionBy("pair").orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
+    numbered = responses.withColumn("attempt", F.row_number().over(newest))
+    return lambda pairs, attempt: (numbered.where(F.col("attempt") == attempt).drop("attempt")
+                                   .join(pairs, "pair", "left_semi"))
+
+
+def landing_plan(pairs: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each pair of ``requested_pairs``: its answer, the skip reason if any, and the repaired file.
 
-    Columns: pair, path, status, reason (NULL when the pair lands), records,
+    Columns: pair, path, response_id, status, reason (NULL when the pair lands), records,
     content. Repair runs on the array inside each row with higher-order
     functions, so no records are shuffled.
     """
-    pairs = requested_pairs(requests)
     answers = with_records(latest_answers(responses)).drop("_p")
     joined = pairs.join(answers, "pair", "left")
-    reason = (F.when(F.col("response_id").isNull(), F.lit("no_answer"))
+    reason = (F.when(F.col("status").isNull(), F.lit("no_answer"))
                .when(F.col("status") != 200, F.lit("status"))
                .when(F.col("elements").isNull(), F.lit("bad_body")))
     recs = F.col("elements")
@@ -144,7 +166,7 @@ def landing_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
     content = F.concat(F.lit("["), F.array_join(fixed, ","), F.lit("]"))
     return joined.select(
         "pair", F.concat(F.lit("landing/"), F.col("pair"), F.lit(".json")).alias("path"),
-        "status", reason.alias("reason"),
+        "response_id", "status", reason.alias("reason"),
         F.when(reason.isNull(), F.size(recs).cast("bigint")).alias("records"),
         F.when(reason.isNull(), content).alias("content"))
 

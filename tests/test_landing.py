@@ -210,6 +210,38 @@ def test_fetch_through_a_transport(spark, tmp_path):
     assert sorted(r["path"] for r in back) == ["landing/EUR-BRL.json", "landing/USD-BRL.json"]
 
 
+def test_retries_ask_again_only_for_failed_pairs(spark, tmp_path):
+    # Made-up answers: EUR answers at the second attempt, XYZ never, and BTC cannot be reached.
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = [(1, "USD-BRL", 200, '[{"bid": "5"}, {"bid": "6"}]', 3), (2, "USD-BRL", 200, "[]", 1), (3, "EUR-BRL", 500, "", 3),
+            (4, "EUR-BRL", 200, '{"bid": "1"}', 2), (5, "XYZ-BRL", 200, "[1", 3), (6, "XYZ-BRL", 404, "", 2), (7, "XYZ-BRL", 200, "[]", 1)]
+    responses = spark.createDataFrame([(i, p, 30, days[d - 1], s, b) for i, p, s, b, d in rows],
+                                      "response_id BIGINT, pair STRING, days INT, requested_at TIMESTAMP_NTZ, status INT, body STRING")
+    requests = spark.createDataFrame([(p, 30, True) for p in ("USD-BRL", "EUR-BRL", "XYZ-BRL", "BTC-BRL", "bad")] + [("USD-BRL", 5, True)],
+                                     "pair STRING, days INT, active BOOLEAN")
+    (tmp_path / "XYZ-BRL.json").write_text("[0]")
+    found = refresh.fetch_with_retries(requests, endpoint.recorded_answers(responses), str(tmp_path), wait=0)
+    assert {tuple(r) for r in found.collect()} == {
+        ("USD-BRL", 1, True, 1, 200, None, 2), ("EUR-BRL", 2, True, 4, 200, None, 1),
+        ("XYZ-BRL", 2, False, 6, 404, "status", None), ("BTC-BRL", 2, False, None, None, "unreachable", None)}
+    assert {f.name: f.read_text() for f in tmp_path.glob("*.json")} == {
+        "USD-BRL.json": '[{"bid":"5","code":"USD","codein":"BRL"},{"bid":"6","code":"USD","codein":"BRL"}]',
+        "EUR-BRL.json": '[{"bid":"1","code":"EUR","codein":"BRL"}]', "XYZ-BRL.json": "[0]"}
+
+
+def test_an_endpoint_out_of_reach_is_reported(spark, tmp_path):
+    def transport(pair, days):
+        if pair == "EUR-BRL":
+            raise TimeoutError("made up")
+        return 200, f'[{{"days": {days}}}]'
+
+    requests = spark.createDataFrame([("USD-BRL", 7, True), ("USD-BRL", 30, True), ("EUR-BRL", 30, True)],
+                                     "pair STRING, days INT, active BOOLEAN")
+    found = refresh.fetch_with_retries(requests, endpoint.live_answers(requests, transport), str(tmp_path), retries=0)
+    assert {(r["pair"], r["reason"]) for r in found.collect()} == {("USD-BRL", None), ("EUR-BRL", "unreachable")}
+    assert '"days":30' in (tmp_path / "USD-BRL.json").read_text()
+
+
 @pytest.mark.parametrize("code,filled", [
     (None, True), ("", True), (0, True), (False, True), ([], True), ({}, True),
     (" ", False), ("0", False), ("EUR", False), ("usd", False), (True, False), (1, False)])

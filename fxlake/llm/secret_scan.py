@@ -1,10 +1,9 @@
 """Secrets in texts: exact patterns, extended by inferred credential formats.
 
-Probabilistic automata are inferred from labelled credentials: a prefix tree of
-their character classes is built per format, and states whose next-character
-statistics are compatible are merged. A candidate is a part of a run of
-credential characters, such as the value behind a name or path; it is a secret
-if one automaton finds it likely enough.
+Probabilistic automata are inferred from labelled credentials, one per format: states of
+the examples' prefix tree that are equally far from the start merge if what follows them is
+statistically alike. So an automaton knows a format's lengths as well as its characters. A
+candidate is a secret if the automaton explains it far better than ordinary text does.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import sha256
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +31,15 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 
 _UPPER, _LOWER, _DIGIT = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 _BASE64 = _UPPER + _LOWER + _DIGIT
-# Public credential formats: name, fixed start, alphabet of the rest, its lengths.
+# Public credential formats: name, fixed start, alphabet of the rest, its lengths. Those of signed
+# web tokens vary without a limit.
 FORMATS = (
-    ("github", "ghp_", _BASE64, (36,)), ("gitlab", "glpat-", _BASE64 + "-_", (20,)),
-    ("slack", "xoxb-", _DIGIT + _BASE64 + "-", (40, 50)), ("stripe", "sk_live_", _BASE64, (24, 32)),
-    ("google", "AIza", _BASE64 + "-_", (35,)), ("jwt", "eyJ", _BASE64 + "-_.", (80, 120)),
+    ("github", "ghp_", _BASE64, (36,)), ("github-fine", "github_pat_", _BASE64 + "_", (82,)),
+    ("gitlab", "glpat-", _BASE64 + "-_", (20,)), ("slack", "xoxb-", _DIGIT + _BASE64 + "-", (40, 50, 51, 52)),
+    ("slack-user", "xoxp-", _DIGIT + _BASE64 + "-", (71, 72, 73)), ("stripe", "sk_live_", _BASE64, (24, 32, 99)),
+    ("google", "AIza", _BASE64 + "-_", (35,)), ("jwt", "eyJ", _BASE64 + "-_.", range(80, 400)),
     ("npm", "npm_", _BASE64, (36,)), ("sendgrid", "SG.", _BASE64 + "-_.", (66,)),
+    ("aws", "", _BASE64 + "+/", (40,)),
 )
 
 
@@ -47,136 +50,130 @@ def labelled_credentials(per_format: int = 200) -> dict[str, list[str]]:
             for name, start, alphabet, lengths in FORMATS}
 
 
-def _class(char: str) -> str:
-    """Digits and letters by kind; other characters stand for themselves."""
-    return "0" if char in _DIGIT else "a" if "a" <= char <= "z" else "A" if "A" <= char <= "Z" else char
+# Log probability that a character of ordinary names, paths and words is of the class before it, or of a given other.
+_SAME, _OTHER = math.log(0.8), math.log(0.05)
+# What each character of a fixed start is worth: ordinary text has it there about once in thirty times.
+_START_CHARACTER = math.log(30)
+
+
+_CLASSES = str.maketrans(_BASE64, "A" * 26 + "a" * 26 + "0" * 10)
+
+
+def _classes(run: str) -> str:
+    """Class of each character: digits and letters by kind, others as they are; a blank at the end."""
+    return run.translate(_CLASSES) + " "
 
 
 @dataclass
 class Automaton:
-    """Start text, states as {symbol: (next state, log probability)}, and the examples' least values.
+    """Start text, characters, and states as {symbol: (next state, log probability)}; ``$`` ends a credential.
 
-    These are the least mean log likelihood and the shortest length.
+    The score of a text is the logarithm of how much likelier it is under the
+    format than as ordinary text. ``least`` is what a secret has to reach.
     """
 
     start: str
+    letters: frozenset[str]
     states: list[dict[str, tuple[int, float]]]
-    least: float
-    shortest: int
-
-    def likelihood(self, text: str) -> float:
-        """Mean log likelihood of a character, minus infinity for an impossible text."""
-        if not text.startswith(self.start):
-            return -math.inf
-        state, total = 0, 0.0
-        rest = text[len(self.start):] + "$"
-        for char in rest:
-            step = self.states[state].get(_class(char))
-            if step is None:
-                return -math.inf
-            state, total = step[0], total + step[1]
-        return total / len(rest)
+    least: float = 0.0
+
+    def begins(self, run: str) -> Iterator[int]:
+        """Where a credential can begin: at the start text, or else where the format's characters begin."""
+        letters = re.escape("".join(sorted(self.letters)))
+        pattern = f"(?={re.escape(self.start)})" if self.start else f"(?<![{letters}])(?=[{letters}])"
+        return (m.start() for m in re.finditer(pattern, run))
 
-    def match(self, run: str, begin: int) -> tuple[int, float]:
-        """End of the longest credential from ``begin`` on and its likelihood above the least; (0, 0.0) if none.
+    def match(self, run: str, classes: str, begin: int, known: dict) -> tuple[float, int]:
+        """Best score and end of a credential that begins there; minus infinity without one.
 
-        It ends before a character that is no letter or digit. One with a digit
-        at the start of the run may be shorter than the examples.
+        It ends where no letter or digit follows, and without a start text where none of
+        the format's characters does. ``classes`` are those of the run (see ``_classes``). ``known`` keeps
+        the best way on from each place and state, so that walks from many beginnings share their steps.
         """
-        state, total, found = 0, 0.0, (0, 0.0)
-        first, digit = begin + len(self.start), False
-        for at in range(first, len(run) + 1):
-            size = at - begin
-            if (run[at - 1] not in ".=" and not run[at: at + 1].isalnum() and "$" in self.states[state]
-                    and (size >= self.shortest or begin == 0 and digit and size >= 16)):
-                above = (total + self.states[state]["$"][1]) / (at - first + 1) - self.least
-                if above >= 0:
-                    found = (at, above)
-            step = self.states[state].get(_class(run[at])) if at < len(run) else None
+        at, state, path = begin + len(self.start), 0, []
+        while (at, state) not in known:
+            step = self.states[state].get(classes[at])
+            path.append((at, state, step))
             if step is None:
                 break
-            state, total, digit = step[0], total + step[1], digit or run[at] in _DIGIT
-        return found
-
-
-def infer_automaton(examples: list[str], alpha: float = 0.01) -> Automaton:
-    """Merge compatible states of the examples' prefix tree.
-
-    The common start of all examples is kept as text. States are compared
-    breadth first with every state kept so far; two are compatible if the
-    frequencies of each next symbol differ by less than the Hoeffding bound at
-    level ``alpha``. ``$`` marks the end. Their subtrees' counts add up.
+            at, state = at + 1, step[0]
+        best = known.get((at, state), (-math.inf, 0))
+        for at, state, step in reversed(path):
+            if step:
+                best = (best[0] + step[1] - (_SAME if classes[at] == classes[at - 1] else _OTHER), best[1])
+            end = self.states[state].get("$")
+            if end and not (classes[at] in "0aA" if self.start else run[at: at + 1] in self.letters):
+                best = max(best, (end[1], at))
+            known[at, state] = best
+        return best[0] + len(self.start) * _START_CHARACTER, best[1]
+
+
+def infer_automaton(examples: list[str], alpha: float = 0.01, visits: int = 10) -> Automaton:
+    """Merge compatible states of the examples' prefix tree, one distance from the start after another.
+
+    The common start of all examples is kept as text. Two states are compatible if the
+    frequencies of the next symbol, of the one after it and of the lengths left differ by less
+    than the Hoeffding bound at level ``alpha``; the examples that pass through them then go on
+    together. A state repeats itself, with the frequencies of all that is left, if one
+    character later everything looks the same, or if fewer than ``visits`` examples reach it.
     """
     start = examples[0]
     while not all(e.startswith(start) for e in examples):
         start = start[:-1]
     start = start[: max(0, min(len(start), min(map(len, examples)) - 1))]
-    children: list[dict[str, int]] = [{}]
-    counts: list[dict[str, int]] = [{}]
-    for example in examples:
-        node = 0
-        for char in example[len(start):] + "$":
-            symbol = _class(char)
-            if symbol not in children[node]:
-                children[node][symbol] = len(children)
-                children.append({})
-                counts.append({})
-            counts[node][symbol] = counts[node].get(symbol, 0) + 1
-            node = children[node][symbol]
-
-    def alike(a: int, b: int) -> bool:
-        n, m = sum(counts[a].values()), sum(counts[b].values())
-        if not n or not m:
-            return n == m  # an end fits an end only
-        bound = math.sqrt(0.5 * math.log(2 / alpha)) * (1 / math.sqrt(n) + 1 / math.sqrt(m))
-        return all(abs(counts[a].get(s, 0) / n - counts[b].get(s, 0) / m) < bound
-                   for s in counts[a].keys() | counts[b].keys())
-
-    def fold(into: int, node: int) -> None:
-        todo = [(into, node)]
-        while todo:
-            a, b = todo.pop()
-            for symbol, n in counts[b].items():
-                counts[a][symbol] = counts[a].get(symbol, 0) + n
-                if symbol not in children[a]:
-                    children[a][symbol] = children[b][symbol]
-                elif children[a][symbol] != children[b][symbol]:
-                    todo.append((children[a][symbol], children[b][symbol]))
-
-    kept, queue = [0], [0]
-    while queue:
-        node = queue.pop(0)
-        for symbol in sorted(children[node]):
-            child = children[node][symbol]
-            if child in kept:
+
+    def alike(some: list[str], others: list[str]) -> bool:
+        bound = math.sqrt(0.5 * math.log(2 / alpha)) * (len(some) ** -0.5 + len(others) ** -0.5)
+        for place in (0, 1):
+            a, b = (Counter(t[place: place + 1] for t in texts) for texts in (some, others))
+            if any(abs(a[s] / len(some) - b[s] / len(others)) >= bound for s in a | b):
+                return False
+        a, b = sorted(map(len, some)), sorted(map(len, others))
+        return all(abs(bisect(a, size) / len(a) - bisect(b, size) / len(b)) < bound for size in {*a, *b})
+
+    states: list[dict[str, tuple[int, float]]] = [{}]
+    layer = [(0, [_classes(e[len(start):])[:-1] + "$" for e in examples])]
+    while layer:
+        following: list[tuple[int, list[str]]] = []
+        for state, texts in layer:
+            if len(texts) < visits or alike(texts, [t[1:] for t in texts]):
+                left = Counter("".join(texts))
+                states[state] = {s: (state, math.log(n / left.total())) for s, n in left.items()}
                 continue
-            match = next((k for k in kept if alike(k, child)), None)
-            if match is None:
-                kept.append(child)
-                queue.append(child)
-            else:
-                children[node][symbol] = match
-                fold(match, child)
-    place = {node: k for k, node in enumerate(kept)}
-    states = [{s: (place.get(children[n][s], 0), math.log(c / sum(counts[n].values())))
-               for s, c in counts[n].items()} for n in kept]
-    made = Automaton(start, states, -math.inf, min(map(len, examples)))
-    made.least = min(made.likelihood(e) for e in examples) - 0.1
+            groups = defaultdict(list)
+            for text in texts:
+                groups[text[0]].append(text[1:])
+            for symbol, rest in sorted(groups.items()):
+                same = None if symbol == "$" else next((f for f in following if alike(f[1], rest)), None)
+                chance = math.log(len(rest) / len(texts))
+                if same:
+                    same[1].extend(rest)
+                elif symbol != "$":
+                    same = (len(states), rest)
+                    states.append({})
+                    following.append(same)
+                states[state][symbol] = (same[0] if same else state, chance)
+        layer = following
+    symbols, rare = {c for e in examples for c in _classes(e[len(start):])[:-1]}, math.log(0.5 / len(examples))
+    for steps in states:  # a symbol that no example happened to have there
+        onward = [(chance, goal) for symbol, (goal, chance) in steps.items() if symbol != "$"]
+        if onward:
+            steps.update({symbol: (max(onward)[1], rare) for symbol in symbols - steps.keys()})
+    made = Automaton(start, frozenset("".join(e[len(start):] for e in examples)), states)
+    made.least = max(0.0, min(made.match(e, _classes(e), 0, {})[0] for e in examples) / 2)
     return made
 
 
 def _credentials(run: str, formats: list[Automaton]) -> Iterator[tuple[int, int, int]]:
-    """(begin, end, number of the format) of the credentials in a run, none inside another.
-
-    A format is tried wherever its start text stands; one without a start text
-    at the start of the run and behind each ``=`` and ``/``.
-    """
-    begins = sorted((m.start(), k) for k, f in enumerate(formats)
-                    for m in re.finditer(f"(?={re.escape(f.start)})" if f.start else r"(?<![^=/])(?=[^=/])", run))
+    """(begin, end, number of the format) of the credentials in a run, none inside another."""
+    begins = sorted((begin, k) for k, f in enumerate(formats) for begin in f.begins(run))
+    known: list[dict] = [{} for _ in formats]
+    classes = _classes(run)
     past = 0
     for begin, tried in groupby(begins, lambda b: b[0]):
         if begin >= past:
-            end, _, k = max((*formats[k].match(run, begin), k) for _, k in tried)
+            scores = [(*formats[k].match(run, classes, begin, known[k]), k) for _, k in tried]
+            score, end, k = max(((s, e, k) for s, e, k in scores if s >= formats[k].least), default=(0, 0, 0))
             if end:
                 yield begin, end, k
                 past = end

@@ -1,6 +1,7 @@
 """Operators that judge one text at a time, on small invented rows."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -84,9 +85,33 @@ def test_credentials_behind_names_and_paths():
     assert not secret_scan.find_secrets("lib/npm_configuration and node/npm_package12345 in a/b=keyJournal", formats)
 
 
+# The credentials below are made up for the test.
+def test_formats_know_their_lengths_and_need_no_start_text():
+    formats = secret_scan.infer_formats(secret_scan.labelled_credentials())
+    assert len(formats["github"].states) > 36
+    body = "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0dF3hJ6"
+    for text in (f"ghp_{body}7", f"ghp_{body[1:]}", f"{body}x9Q", f"{body}x9Q1+"):
+        assert not secret_scan.find_secrets(text, formats)
+    aws, fine, user = f"{body[:20]}/{body[20:]}+x9", f"github_pat_{body[:22]}_{body}{body[:23]}", "xoxp-" + f"1234567890{body}"[:24] * 3
+    jwt = "eyJ" + f"{body}." * 30 + body
+    found = secret_scan.find_secrets(f"key: {aws} {fine}\n{user} {jwt}", formats)
+    assert [k for _, _, k in found] == ["aws", "github-fine", "slack-user", "jwt"]
+    assert found[-1][1] - found[-1][0] == len(jwt)
+
+
+def test_time_grows_with_the_length_of_a_run():
+    formats = secret_scan.infer_formats(secret_scan.labelled_credentials())
+    for part in ("AIza-_-_", "eyJ", "eyJ.", "a/", "x", "ghp_"):
+        start = time.perf_counter()
+        secret_scan.find_secrets(part * (200_000 // len(part)), formats)
+        assert time.perf_counter() - start < 10, part
+
+
 def test_ordinary_long_words_are_no_secrets():
     formats = secret_scan.infer_formats(secret_scan.labelled_credentials())
-    assert not secret_scan.find_secrets("see report-2021-final_version2.pdf and 555-0100-2000-3000-4000", formats)
+    for text in ("see report-2021-final_version2.pdf and 555-0100-2000-3000-4000", "/usr/share/doc/packages/ReadMe/index2html",
+                 "internationalisationsbeauftragtenstellen", "https://example.org/Archive/2021/Reports/Summary"):
+        assert not secret_scan.find_secrets(text, formats)
 
 
 def plain_statistics(text):

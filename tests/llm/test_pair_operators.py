@@ -62,7 +62,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_leaks_equal_brute_force(spark, tmp_path):
     draw = np.random.default_rng(9)
-    items = [" ".join(draw.choice(WORDS, n)) for n in (5, 9, 14, 30, 30)] + ["too short", None]
+    items = [" ".join(draw.choice(WORDS, n)) for n in (5, 9, 14, 30, 30)] + ["of words no text has", None]
     texts = []
     for k in range(60):
         words = list(draw.choice(WORDS, 4000 if k == 3 else 50))
@@ -85,4 +85,15 @@ def test_leaks_equal_brute_force(spark, tmp_path):
     bench.write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = drop_leaking_documents(spark, docs, str(tmp_path))
     assert {r.doc_id for r in kept.collect()} == set(range(62)) - {d for d, _ in want}
+    assert kept.columns == docs.columns
     assert find_leaks(docs.limit(0), bench).count() == find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_every_item_row_counts_and_short_ones_too(spark):
+    items = [(1, "ba be bi bo bu ban"), (1, "ma me mi mo mu man"), (None, "ha he hi ho hu han"), (2, "Ka ke!"),
+             (3, "\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059"), (4, "..."), (2, "Ka ke!")]
+    texts = ["x ma me mi mo mu man y", "a ha, he hi ho hu han", "la ka ke", "ka la ke", None,
+             "\u660e\u65e5\u3001\u6771\u4eac\u306f\u65e5\u672c\u306e\u9996\u90fd\u3067\u3059\u3002", "..."]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, row_key string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, None), (2, 2), (5, 3)]

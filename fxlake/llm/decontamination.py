@@ -24,8 +24,9 @@ SIZE = 5
 BROADCAST_ROWS = 1_000_000
 
 
-# Scripts written without spaces: each character counts as a word.
-_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each character counts as a word.
+_UNSPACED = (r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+             r"\x{20000}-\x{3FFFF}])")
 
 
 def _words(text: Column) -> Column:

@@ -100,7 +100,8 @@ class Phrases(NamedTuple):
         model = np.where(same, model, state)
         kept, state = np.unique(model, return_inverse=True)
         arcs = np.isin(self.pair, kept)
-        columns = (self.words, np.diff(self.first, prepend=0), self.second, self.count, state, sizes[kept], self.third[arcs], self.count3[arcs])
+        columns = (self.words, np.diff(self.first, prepend=0), self.second, self.count, state, sizes[kept],
+                   self.third[arcs], self.count3[arcs])
         return pickle.dumps([c if c.dtype == np.uint64 else c.astype(np.min_scalar_type(int(c.max(initial=0))))
                              for c in columns])
 
@@ -173,8 +174,8 @@ def _shards(texts: DataFrame, ranges: int, shard_bytes: int) -> DataFrame:
     return texts.mapInArrow(run, _ROWS)
 
 
-def _by_range(rows: DataFrame) -> DataFrame:
-    return rows.repartition("lang", "part").sortWithinPartitions("lang", "part", "kind")
+def _by_range(rows: DataFrame, ranges: int) -> DataFrame:
+    return rows.repartition(ranges, "lang", "part").sortWithinPartitions("lang", "part", "kind")
 
 
 def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[tuple[int, bytes]]]]:
@@ -235,10 +236,10 @@ def _frequent(shards: DataFrame, ranges: int, least: int) -> DataFrame:
                 made = word_rows(part, _counted(data)) if kind else phrase_rows(part, _united(data))
                 yield _batch(schema, lang, list(zip(*made)))
 
-    return _by_range(shards).mapInArrow(run, schema)
+    return _by_range(shards, ranges).mapInArrow(run, schema)
 
 
-def _candidates(frequent: DataFrame, share: float) -> DataFrame:
+def _candidates(frequent: DataFrame, ranges: int, share: float) -> DataFrame:
     """Phrases (lang, w1, w2, w3, a) with the counts ``front`` and ``back`` of w1 w2 and w2 w3.
 
     Pairs have no w3, front or back. Those that mostly occur inside one frequent longer phrase are left out.
@@ -263,7 +264,7 @@ def _candidates(frequent: DataFrame, share: float) -> DataFrame:
             yield _batch(schema, lang, [pairs.words[pairs.first[alone]].view(np.int64), pairs.words[pairs.second[alone]].view(np.int64),
                                 missing, pairs.count[alone], missing, missing])
 
-    return _by_range(frequent).mapInArrow(run, schema)
+    return _by_range(frequent, ranges).mapInArrow(run, schema)
 
 
 def mine_collocations(docs: DataFrame, least: int = 10, top: int = 2000, share: float = 0.5,
@@ -277,15 +278,15 @@ def mine_collocations(docs: DataFrame, least: int = 10, top: int = 2000, share:
     frequent longer one with at least ``share`` of its count is left out. ``n`` counts the language's
     words. Documents without a language count as ``und``; NULL texts have no words.
 
-    Prefix ranges are as many as ``spark.sql.shuffle.partitions``; a task holds the distinct
-    phrases of one range and language.
+    There are two prefix ranges for each split of the input, or ``spark.sql.shuffle.partitions``
+    if that is more. A task holds the distinct phrases of one range and language at a time.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * texts.rdd.getNumPartitions())
     frequent = _frequent(_shards(texts, ranges, shard_bytes), ranges, least).checkpoint()
-    found = _candidates(frequent.where("kind < 2").select("lang", "part", "kind", "data"), share).checkpoint()
+    found = _candidates(frequent.where("kind < 2").select("lang", "part", "kind", "data"), ranges, share).checkpoint()
     known = frequent.where("kind = 2")
     sizes = frequent.where("kind = 3").groupBy("lang").agg(F.sum("n").alias("n"))
     for k in (1, 2, 3):

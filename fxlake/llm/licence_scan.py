@@ -3,14 +3,17 @@
 Every line of a text is a paragraph. A sparse logistic regression on hashed
 words and word pairs gives each licence family a probability; one more model
 tells notices of any kind from running text. A family counts only if the
-paragraph also shares enough words with one of the family's templates; a
-notice without such a family is of the family ``unknown``. Notices inside a
-longer line or across line breaks are found by the words of a template that
-stand together, and judged by the same classifier.
+template nearest to the paragraph is one of its own, shares enough words, and
+has all its licence names and version numbers there; a notice without such a
+family is of the family ``unknown``. So related licences are told apart by the
+words in which they differ. Notices inside a longer line or across line breaks
+are found by the words of a template that stand together, and judged by the same
+classifier. A licence that a sentence denies ("not released under ...") is no notice.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,30 +41,48 @@ TEMPLATES = {
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:",
             "SPDX-License-Identifier: MIT"),
-    "gpl-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version.",
-                "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "bsd": ("Licensed under the BSD 3-Clause License.", "Use of this source code is governed by a BSD-style license.",
+    "bsd": ("Licensed under the BSD 3-Clause License.", "Licensed under the BSD 2-Clause License.", "Use of this source code is governed by a BSD-style license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met: Redistributions of source code must retain the above "
             "copyright notice, this list of conditions and the following disclaimer.", "SPDX-License-Identifier: BSD-3-Clause"),
-    "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.",
-                     "SPDX-License-Identifier: CC-BY-NC-4.0"),
-    "cc-by-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "SPDX-License-Identifier: CC-BY-4.0"),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
                 "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
                 "Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0"),
 }
+# GNU licences by family: name and version. Their notices differ in these alone.
+GNU = {
+    "gpl-2.0": ("GNU General Public License", "2"), "gpl-3.0": ("GNU General Public License", "3"),
+    "lgpl-2.0": ("GNU Library General Public License", "2"), "lgpl-2.1": ("GNU Lesser General Public License", "2.1"),
+    "lgpl-3.0": ("GNU Lesser General Public License", "3"), "agpl-3.0": ("GNU Affero General Public License", "3"),
+}
+for _family, (_name, _version) in GNU.items():
+    _terms = (f"you can redistribute it and/or modify it under the terms of the {_name} as published by the "
+              f"Free Software Foundation, either version {_version}")
+    TEMPLATES[_family] = (
+        f"This work is licensed under the {_name}, version {_version}.", f"Licensed under the {_name} v{_version}.",
+        f"Licensed under the {_family.split('-')[0]} v{_version}.", f"This program is free software: {_terms}.",
+        f"This program is free software: {_terms} of the License, or (at your option) any later version.",
+        f"SPDX-License-Identifier: {_family}-or-later", f"SPDX-License-Identifier: {_family}-only")
+# Creative Commons licences by the short form of their conditions.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _short, _name in CREATIVE_COMMONS.items():
+    TEMPLATES[f"cc-{_short.lower()}-4.0"] = (
+        f"Licensed under CC {_short} 4.0.", f"This work is licensed under a Creative Commons {_name} 4.0 License.",
+        f"This work is licensed under a Creative Commons {_name} 4.0 International License.",
+        f"SPDX-License-Identifier: CC-{_short}-4.0")
+# Words that name a licence or a condition of it. With version numbers, they tell related licences apart.
+NAMES = frozenset("apache mit bsd gnu gpl lgpl agpl lesser library affero mozilla mpl creative cc nc nd sa attribution "
+                  "noncommercial noderivatives sharealike".split())
+# A denial, and what it can cover: twelve words at most, in the same sentence.
+DENIED = re.compile(rb"\b(?:not|never|no longer|[a-z]+n't)\s+(?:[a-z]+\s+){0,3}(?:under|by|subject to)\b"
+                    rb"(?:[ \t,]+[^\s.;]+){0,12}")
 # Notices that name no known family.
 OTHER_NOTICES = (
     "All rights reserved.", "Licensed under the terms of the licence agreement.",
@@ -83,22 +104,45 @@ class LicenceModel:
     passages: Passages
 
 
+def _telling(word: str) -> bool:
+    """Whether a word names a licence or its version; a bare 0 says nothing."""
+    return any(w in NAMES or (w != "0" and not w.isalpha()) for w in re.findall("[a-z0-9]+", word.lower()))
+
+
 @dataclass
 class Passages:
-    """The known families' templates: family, words in all, distinct words, and which of ``vocabulary`` each has."""
+    """The known families' templates: family, words in all, distinct words, and which of ``vocabulary`` each has.
+
+    ``needs`` marks the words that name the licence and its version.
+    """
 
     family: np.ndarray
     length: np.ndarray
     distinct: np.ndarray
     vocabulary: np.ndarray
     has: np.ndarray
+    needs: np.ndarray
 
     @classmethod
     def of(cls, notices: list[tuple[int, str]]) -> Passages:
         words = [word_spans(lower_bytes(t))[0] for _, t in notices]
         vocabulary = np.unique(np.concatenate(words))
         has = np.stack([np.isin(vocabulary, w) for w in words], 1)
-        return cls(np.array([k for k, _ in notices]), np.array([len(w) for w in words]), has.sum(0), vocabulary, has)
+        telling = {w for _, t in notices for w in re.findall("[a-z0-9]+", t.lower()) if _telling(w)}
+        names = word_spans(lower_bytes(" ".join(sorted(telling))))[0]
+        return cls(np.array([k for k, _ in notices]), np.array([len(w) for w in words]), has.sum(0), vocabulary, has,
+                   has & np.isin(vocabulary, names)[:, None])
+
+    def nearest(self, words: np.ndarray) -> int:
+        """The family of the template that differs from ``words`` in the fewest distinct words.
+
+        -1 if several families are as near, or if a name or number of the template is missing.
+        """
+        there = np.isin(self.vocabulary, words)
+        distance = self.distinct - 2 * self.has[there].sum(0)  # less what is the same for all templates
+        best = distance == distance.min()
+        named = best & (self.needs[there].sum(0) == self.needs.sum(0))
+        return int(self.family[named][0]) if named.any() and len(set(self.family[best])) == 1 else -1
 
     def find(self, words: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
         """(begin, end, family, share) of passages with at least this share of a template's words, best first.
@@ -108,7 +152,9 @@ class Passages:
         place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         at = np.flatnonzero(self.vocabulary[place] == words)
         kind = place[at]
-        likely = np.flatnonzero(self.has[np.unique(kind)].sum(0) >= least * self.distinct)
+        there = np.unique(kind)
+        likely = np.flatnonzero((self.has[there].sum(0) >= least * self.distinct)
+                                & (self.needs[there].sum(0) == self.needs.sum(0)))
         if not len(likely):
             return []
         order = np.argsort(kind, kind="stable")
@@ -124,8 +170,9 @@ class Passages:
             begins = np.flatnonzero(count >= least * self.distinct[k])
             for run in np.split(begins, np.flatnonzero(np.diff(begins) > 1) + 1) if len(begins) else []:
                 begin = int(run[np.argmax(count[run])])
-                found.append((begin, min(begin + size, len(words)), int(self.family[k]),
-                              float(count[begin] / self.distinct[k])))
+                end = min(begin + size, len(words))
+                if self.nearest(words[begin:end]) == self.family[k]:
+                    found.append((begin, end, int(self.family[k]), float(count[begin] / self.distinct[k])))
         free, kept = np.ones(len(words), bool), []
         for passage in sorted(found, key=lambda f: (-f[3], f[0] - f[1], f)):
             if free[passage[0]: passage[1]].all():
@@ -136,7 +183,7 @@ class Passages:
 
 def _paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes, hashed features of words and pairs, and each word's line number."""
-    lowered = lower_bytes(text)
+    lowered = DENIED.sub(lambda denied: re.sub(rb"[^\n]", b" ", denied[0]), lower_bytes(text))
     words, starts, _ = word_spans(lowered)
     line = np.searchsorted(np.flatnonzero(np.frombuffer(lowered, np.uint8) == 10), starts)
     after = np.append(words[1:], np.uint64(0))[: len(words)]
@@ -164,29 +211,29 @@ def _word_set(text: str) -> frozenset:
     return frozenset(word_spans(lower_bytes(text))[0].tolist())
 
 
-def fit_licences(docs: DataFrame, max_documents: int = 150) -> LicenceModel:
+def fit_licences(docs: DataFrame, max_paragraphs: int = 3000) -> LicenceModel:
     """Learn from the templates, variants of them, and running text.
 
-    Running text is every paragraph of ``max_documents`` documents at most
-    (those with the smallest hashes of doc_id and up to 20,000 characters)
-    that resembles no notice.
+    Running text is a sample of ``max_paragraphs`` distinct paragraphs at most,
+    from texts of any length: those with the smallest hashes that resemble no
+    notice. A line over 1,000 characters gives several paragraphs.
     """
     families = sorted(TEMPLATES)
     templates = [(k, _word_set(t)) for k, name in enumerate(families) for t in TEMPLATES[name]]
     notices = [(k, t) for k, name in enumerate(families) for t in TEMPLATES[name]]
     passages = Passages.of(notices)
     notices += [(len(families), t) for t in OTHER_NOTICES]
-    # Variants: one word left out, or other words in front.
+    # Variants: one word left out that names no licence, or other words in front.
     varied = [(k, v) for k, t in notices for words in [t.split()]
               for v in [t, f"Copyright 2021 The Authors. {t}", f"{t} See the notice for details."]
-              + [" ".join(words[:i] + words[i + 1:]) for i in range(0, len(words), 3) if len(words) > 4]]
+              + [" ".join(words[:i] + words[i + 1:]) for i in range(0, len(words), 3)
+                 if len(words) > 4 and not _telling(words[i])]]
     templates += [(len(families), _word_set(t)) for t in OTHER_NOTICES]
     known = [t for _, t in templates]
-    whole = docs.select("doc_id", "text").where("doc_id is not null and length(text) <= 20000")
-    # Only ids are sorted; the limit bounds the broadcast side.
-    chosen = whole.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
-    sample = whole.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).collect()
-    running = sorted({line for row in sample for line in row.text.split("\n") if line.strip()})
+    lines = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"([^\n]{1,1000})"))).alias("line"))
+    sample = (lines.where(r"line rlike '\\S'").distinct().orderBy(F.xxhash64("line"), "line")
+              .limit(max_paragraphs).collect())
+    running = sorted(row.line for row in sample)
     running = [line for line in running if max(_overlap(_word_set(line), t) for t in known) < 0.25]
     texts = varied + [(-1, line) for line in running]
     rows, owner = Rows.of([_row(t) for _, t in texts]), np.array([k for k, _ in texts])
@@ -208,7 +255,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
 
     ``notices`` lists (line, family, probability, similarity) in text order,
     ``families`` the distinct known ones by name. A known family needs the
-    ``similarity`` with one of its templates, an unknown one a ``resemblance``
+    nearest template and the ``similarity`` with one of its templates, an unknown one a ``resemblance``
     to any notice. Inside a line or across lines, a known family needs the
     ``containment``, a share of a template's words. A document with a NULL text
     or without a notice has empty lists. Repeated rows give repeated results.
@@ -225,9 +272,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
         found = []
         for k in np.flatnonzero(p.max(1) >= least):
             own = frozenset(words[first[k]: first[k] + count[k]].tolist())
-            best = int(np.argmax(p[k, :-1]))
+            best = model.passages.nearest(words[first[k]: first[k] + count[k]])
             near = max((_overlap(own, t) for f, t in model.templates if f == best), default=0.0)
-            if p[k, best] >= least and near >= similarity:
+            if best >= 0 and p[k, best] >= least and near >= similarity:
                 found.append((int(line[first[k]]), model.families[best], float(p[k, best]), near))
             else:
                 near = max(_overlap(own, t) for _, t in model.templates)

@@ -231,3 +231,33 @@ def test_mixture_holds_the_texts_up_to_the_cut(spark):
     texts = {k: text for k, text, *_ in rows}
     assert all(texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text) for r in out)
     assert any(r.text != texts[r.doc_id] for r in out) and any(r.repeats > 1 for r in out)
+
+
+def test_related_licences_are_told_apart(spark, corpus):
+    model = licence_scan.fit_licences(corpus)
+    program = ("This program is free software: you can redistribute it and/or modify it under the terms of the {} as "
+               "published by the Free Software Foundation, either version {} of the License, or (at your option) any "
+               "later version.")
+    work = "This work is licensed under {}."
+    notices = [
+        (work.format("the GNU Lesser General Public License, version 3"), ["lgpl-3.0"]),
+        (work.format("the GNU Affero General Public License, version 3"), ["agpl-3.0"]),
+        (work.format("the GNU General Public License, version 2"), ["gpl-2.0"]),
+        (work.format("the GNU General Public License, version 3"), ["gpl-3.0"]),
+        (work.format("the GNU General Public License, version 1"), []),
+        (program.format("GNU General Public License", 2), ["gpl-2.0"]),
+        (program.format("GNU General Public License", 3), ["gpl-3.0"]),
+        (program.format("GNU Lesser General Public License", 3), ["lgpl-3.0"]),
+        (work.format("a Creative Commons Attribution-ShareAlike 4.0 International License"), ["cc-by-sa-4.0"]),
+        (work.format("a Creative Commons Attribution 4.0 International License"), ["cc-by-4.0"]),
+        ("Licensed under CC BY-SA 4.0.", ["cc-by-sa-4.0"]), ("Licensed under CC BY 4.0.", ["cc-by-4.0"]),
+        ("Licensed under CC BY-SA 2.0.", []), ("Licensed under the Apache License, Version 1.1.", []),
+        ("This project is not licensed under the terms of the MIT license.", []),
+        ("This project is licensed under the terms of the MIT license.", ["mit"]),
+    ]
+    many = " ".join(ENGLISH[:12])
+    forms = [lambda t: t, lambda t: f"{many} {t} {many}", lambda t: t.replace(" License", "\nLicense")]
+    rows = [(100 * f + k, form(t)) for f, form in enumerate(forms) for k, (t, _) in enumerate(notices)]
+    found = {r.doc_id: r.families for r in licence_scan.scan_licences(
+        spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert {k: (text, found[k]) for k, text in rows} == {k: (text, notices[k % 100][1]) for k, text in rows}

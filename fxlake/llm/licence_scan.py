@@ -1,12 +1,12 @@
 """Licence notices in documents: a paragraph classifier, confirmed by templates.
 
 Every line of a text is a paragraph. A sparse logistic regression on hashed
-words and word pairs gives each licence family a probability; one more model
-tells notices of any kind from running text. A family counts only if the
-template nearest to the paragraph is one of its own, shares enough words, and
-has all its licence names and version numbers there; a notice without such a
-family is of the family ``unknown``. So related licences are told apart by the
-words in which they differ. Notices inside a longer line or across line breaks
+words and word pairs gives each group of related licences (GNU, Creative
+Commons, ...) a probability; one more model tells notices of any kind from
+running text. The template nearest to the paragraph confirms the group and names
+the licence family in it. It has to share enough words, and all its licence names
+and version numbers have to be there, so related licences are told apart by the
+words in which they differ. A notice without such a family is ``unknown``. Notices inside a longer line or across line breaks
 are found by the words of a template that stand together, and judged by the same
 classifier. A licence that a sentence denies ("not released under ...") is no notice.
 """
@@ -41,7 +41,8 @@ TEMPLATES = {
             "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:",
             "SPDX-License-Identifier: MIT"),
-    "bsd": ("Licensed under the BSD 3-Clause License.", "Licensed under the BSD 2-Clause License.", "Use of this source code is governed by a BSD-style license.",
+    "bsd": ("Licensed under the BSD 3-Clause License.", "Licensed under the BSD 2-Clause License.",
+            "Use of this source code is governed by a BSD-style license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -91,11 +92,20 @@ OTHER_NOTICES = (
 )
 
 
+def _group(family: str) -> str:
+    """The group of related licences that a family belongs to."""
+    return "gnu" if family in GNU else "cc" if family.startswith("cc-") else family
+
+
 @dataclass
 class LicenceModel:
-    """Weights (features by models; the last model: a notice at all), biases, slopes and offsets."""
+    """Weights (features by models; the last model: a notice at all), biases, slopes and offsets.
+
+    ``group`` has the model of each family.
+    """
 
     families: list[str]
+    group: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     scale: np.ndarray
@@ -237,16 +247,21 @@ def fit_licences(docs: DataFrame, max_paragraphs: int = 3000) -> LicenceModel:
     running = [line for line in running if max(_overlap(_word_set(line), t) for t in known) < 0.25]
     texts = varied + [(-1, line) for line in running]
     rows, owner = Rows.of([_row(t) for _, t in texts]), np.array([k for k, _ in texts])
-    weights = np.zeros((1 << BITS, len(families) + 1), np.float32)
-    bias, scale, offset = (np.zeros(len(families) + 1) for _ in range(3))
+    groups = sorted({_group(name) for name in families})
+    group = np.array([groups.index(_group(name)) for name in families])
+    kind = np.append(group, [len(groups), -1])[owner]  # notices of no known family, and running text last
+    weights = np.zeros((1 << BITS, len(groups) + 1), np.float32)
+    bias, scale, offset = (np.zeros(len(groups) + 1) for _ in range(3))
     held = np.arange(len(texts)) % 4 == 3
-    for k in range(len(families) + 1):
-        label = (owner == k if k < len(families) else owner >= 0).astype(float)
+    for k in range(len(groups) + 1):
+        label = (kind == k if k < len(groups) else kind >= 0).astype(float)
         # Learned without every fourth paragraph, calibrated on these.
-        w = fit_logistic(rows, label, 1 << BITS, 1e-5, 60, 0.3, weights=(~held).astype(float))
+        # Rare notices weigh as much as all the other paragraphs together.
+        balance = np.where(label > 0, max(1.0, (label == 0).sum() / max(1, label.sum())), 1.0)
+        w = fit_logistic(rows, label, 1 << BITS, 1e-5, 60, 0.3, weights=~held * balance)
         weights[:, k], bias[k] = w[:-1], w[-1]
         scale[k], offset[k] = calibrate(scores(rows, w)[held], label[held])
-    return LicenceModel(families, weights, bias, scale, offset, templates, passages)
+    return LicenceModel(families, group, weights, bias, scale, offset, templates, passages)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
@@ -274,8 +289,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
             own = frozenset(words[first[k]: first[k] + count[k]].tolist())
             best = model.passages.nearest(words[first[k]: first[k] + count[k]])
             near = max((_overlap(own, t) for f, t in model.templates if f == best), default=0.0)
-            if best >= 0 and p[k, best] >= least and near >= similarity:
-                found.append((int(line[first[k]]), model.families[best], float(p[k, best]), near))
+            sure = float(p[k, model.group[best]])
+            if best >= 0 and sure >= least and near >= similarity:
+                found.append((int(line[first[k]]), model.families[best], sure, near))
             else:
                 near = max(_overlap(own, t) for _, t in model.templates)
                 if p[k, -1] >= least and near >= resemblance:
@@ -283,8 +299,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least: float = 0.5,
         for begin, end, k, near in model.passages.find(words, containment):
             lines, name = (int(line[begin]), int(line[end - 1])), model.families[k]
             inside = np.concatenate(_hashed(words[begin:end], np.append(words[begin + 1: end], np.uint64(0))))
-            z = model.weights[inside, k].sum() / np.sqrt(len(inside))
-            p = float(sigmoid((z + model.bias[k]) * model.scale[k] + model.offset[k]))
+            g = model.group[k]
+            z = model.weights[inside, g].sum() / np.sqrt(len(inside))
+            p = float(sigmoid((z + model.bias[g]) * model.scale[g] + model.offset[g]))
             if p >= least and not any(lines[0] <= f[0] <= lines[1] and f[1] == name for f in found):
                 found = [f for f in found if f[1] != UNKNOWN or not lines[0] <= f[0] <= lines[1]]
                 found.append((lines[0], name, p, near))

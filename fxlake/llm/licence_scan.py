@@ -241,8 +241,10 @@ def fit_licences(docs: DataFrame, max_paragraphs: int = 3000) -> LicenceModel:
     templates += [(len(families), _word_set(t)) for t in OTHER_NOTICES]
     known = [t for _, t in templates]
     lines = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"([^\n]{1,1000})"))).alias("line"))
-    sample = (lines.where(r"line rlike '\\S'").distinct().orderBy(F.xxhash64("line"), "line")
-              .limit(max_paragraphs).collect())
+    lines = lines.where(r"line rlike '\\S'").select("line", F.xxhash64("line").alias("hash"))
+    # Only hashes are sorted; the limit bounds the broadcast side.
+    chosen = lines.select("hash").distinct().orderBy("hash").limit(max_paragraphs)
+    sample = lines.join(F.broadcast(chosen), "hash").select("line").distinct().collect()
     running = sorted(row.line for row in sample)
     running = [line for line in running if max(_overlap(_word_set(line), t) for t in known) < 0.25]
     texts = varied + [(-1, line) for line in running]

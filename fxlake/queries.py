@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxlake.plans import (analytics, conversion, export, history, incremental, published, quality,
-                          raw_audit, recovery, refresh, risk)
+                          raw_audit, reconciliation, recovery, refresh, risk, withdrawal)
+from fxlake.plans import check_history as _check_history
 from fxlake.plans.fact import FACT_COLUMNS
 from fxlake.plans.fact import fact_quotes as _fact_quotes
 from fxlake.plans.staging import staging_quotes as _staging_quotes
@@ -69,6 +70,10 @@ def check_accepted_currencies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_accepted_currencies(_raw(spark, folder), _rules(spark, folder))
 
 
+def check_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _check_history.check_history(_raw(spark, folder), checks.load_rules(_rules(spark, folder)))
+
+
 # ------------------------------------------------------------ analyses
 
 def approx_distinct_quotes_per_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +323,17 @@ def recover_lost_quotes(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "api_responses"), f"{new_work_dir(spark, 'recovery')}/raw")
 
 
+def withdraw_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Takes out the load with the most rows."""
+    return withdrawal.withdraw_load(_raw(spark, folder), new_work_dir(spark, "withdrawal"))
+
+
+def reconcile_with_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return reconciliation.reconcile_with_feed(
+        read_table(spark, folder, "pair_requests"), read_table(spark, folder, "api_responses"),
+        _raw(spark, folder))
+
+
 def export_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "fact-export")
     export.export_fact_partitioned(_fact_quotes(_raw(spark, folder), sort=False), work)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fxlake.llm.texts import free_name
 from fxlake.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -146,8 +147,9 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     cut = F.when(F.expr("taken % size > 0"), F.struct(
         F.call_function("regexp_extract", F.col("text"), start, F.lit(0)).alias("text"), F.expr("taken % size").alias("size"),
         F.lit(1).cast("long").alias("repeats")))
-    rows = mixed.withColumn("part", F.explode(F.array_compact(F.array(whole, cut))))
-    made = {"text": F.col("part.text"), "size": F.col("part.size"), "n_chars": F.length("part.text").cast("long"),
-            "taken": F.col("part.size") * F.col("part.repeats")}
+    part = free_name(mixed, "part")
+    rows = mixed.withColumn(part, F.explode(F.array_compact(F.array(whole, cut))))
+    made = {"text": F.col(f"{part}.text"), "size": F.col(f"{part}.size"),
+            "n_chars": F.length(f"{part}.text").cast("long"), "taken": F.col(f"{part}.size") * F.col(f"{part}.repeats")}
     return rows.select(*[made.get(n, F.col(f"`{n}`")).alias(n) for n in mixed.columns if n != "repeats"],
-                       F.col("part.repeats").alias("repeats"))
+                       F.col(f"{part}.repeats").alias("repeats"))

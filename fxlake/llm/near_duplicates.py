@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm.texts import map_rows, mix, shingles
+from fxlake.llm.texts import free_name, map_rows, mix, shingles
 from fxlake.session import checkpoint_root
 
 BANDS, ROWS = 25, 5
@@ -265,9 +265,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Among several with that doc_id, one stays, the same at every run.
     """
+    key = free_name(docs, "kept_key")
     first = (link_documents(docs).groupBy("class_id")
              .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-             .select(F.col("first.row_key").alias("kept_key")))
+             .select(F.col("first.row_key").alias(key)))
     names = [F.col(f"`{n}`") for n in docs.columns]
-    return (docs.withColumn("kept_key", F.xxhash64("doc_id", "text")).join(first, "kept_key")
-            .dropDuplicates(["kept_key"]).select(*names))
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(first, key).dropDuplicates([key]).select(*names)

@@ -8,18 +8,23 @@ calibrated log odds together score every document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.llm.linear import Rows, calibrate, fit_logistic, scores, sigmoid
-from fxlake.llm.texts import dot, lower_bytes, map_rows, ngram_buckets, word_spans
+from fxlake.llm.texts import dot, lower_bytes, map_rows, ngram_buckets, slices, word_spans
+from fxlake.session import checkpoint_root
 
 BITS = 12
 CONTENT = 1 << BITS
+GROUPS = 8  # groups of pseudo-labelled documents, by language and source
+UNIT = 1 << 20  # features are summed as whole numbers, so that the order of tasks cannot matter
 META = 512  # 0-31 layout in steps, from 256 language and source by hash
 
 
@@ -70,24 +75,75 @@ def _view(rows: Rows, first: int, size: int) -> Rows:
     return Rows(kept[rows.start], rows.index[keep] - first, rows.value[keep])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 2000,
-                max_unlabelled: int = 1000, rounds: int = 3, sure: float = 0.95) -> QualityModel:
-    """Co-train on at most ``max_labelled`` labelled and ``max_unlabelled`` other documents.
+def _pseudo_labels(pool: DataFrame, weights: list[np.ndarray], sure: float) -> list[tuple[Rows, np.ndarray, np.ndarray]]:
+    """What each view learns from the other: mean features, labels and document counts.
+
+    Both views label every document of ``pool`` (text, lang, source). Where one is
+    ``sure``, the document counts for the other view, in one of ``GROUPS`` groups by
+    language and source; each group and label gives one row of means. Tasks send
+    sums only, so the driver gets a bounded table however many documents there are.
+    """
+    sizes = (CONTENT, META)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((2 * GROUPS, size + 1), np.int64) for size in sizes]  # last: documents
+        for batch in slices(batches):
+            for text, lang, source in zip(*(c.to_pylist() for c in batch.columns)):
+                index, value = _features(text, lang, source)
+                page = index >= CONTENT
+                views = ((index[~page], value[~page]), (index[page] - CONTENT, value[page]))
+                p = [float(sigmoid(dot(v, w[i]) + w[-1])) for (i, v), w in zip(views, weights)]
+                group = crc32(f"{lang}:{source}".encode("utf-8", "replace")) % GROUPS
+                for mine, other in ((0, 1), (1, 0)):
+                    if max(p[mine], 1 - p[mine]) >= sure:
+                        row = sums[other][group + GROUPS * (p[mine] >= 0.5)]
+                        i, v = views[other]
+                        np.add.at(row, i, np.rint(v * UNIT).astype(np.int64))
+                        row[-1] += 1
+        for view, total in enumerate(sums):
+            place = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(place), view)), pa.array(place), pa.array(total.ravel()[place])],
+                ["view", "place", "total"])
+
+    table = (pool.mapInArrow(run, "view long, place long, total long").groupBy("view", "place")
+             .agg(F.sum("total").alias("total")).toPandas())
+    told = []
+    for view, size in enumerate(sizes):
+        sums, own = np.zeros(2 * GROUPS * (size + 1)), table[table["view"] == view]
+        sums[own["place"].to_numpy(np.int64)] = own["total"]
+        sums = sums.reshape(2 * GROUPS, size + 1)
+        there = np.flatnonzero(sums[:, -1])
+        means = sums[there, :-1] / UNIT / sums[there, -1:]
+        told.append((Rows.of([(np.flatnonzero(m), m[m != 0]) for m in means]), (there >= GROUPS).astype(float),
+                     sums[there, -1]))
+    return told
+
+
+def _joined(rows: Rows, more: Rows) -> Rows:
+    return Rows(np.append(rows.start, rows.start[-1] + more.start[1:]), np.append(rows.index, more.index),
+                np.append(rows.value, more.value))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 2000, rounds: int = 3,
+                sure: float = 0.95) -> QualityModel:
+    """Co-train on at most ``max_labelled`` labelled documents and on all others.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); NULLs don't count, and a
-    doc_id labelled twice gets the majority, good on a tie. Both samples are the
-    rows with the smallest hashes of doc_id. A fifth of the labelled rows only
-    calibrates the two views.
+    doc_id labelled twice gets the majority, good on a tie. The labelled sample is the
+    rows with the smallest hashes of doc_id; a fifth of it only calibrates the two
+    views. Between rounds each view labels all documents outside the sample, and the
+    other learns from those it is ``sure`` of. Together they weigh as much as the
+    labelled documents with the same label.
     """
+    checkpoint_root(docs.sparkSession)
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    first = (F.xxhash64("doc_id"), F.col("doc_id"))
     chosen = (known.groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("int").alias("label"))
-              .orderBy(*first).limit(max_labelled))
-    others = (docs.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").distinct()
-              .orderBy(*first).limit(max_unlabelled).select("doc_id", F.lit(-1).alias("label")))
-    # Both sides of the union are bounded by their limits.
-    sample = (docs.select("doc_id", "text", "lang", "source").where("text is not null")
-              .join(F.broadcast(chosen.unionByName(others)), "doc_id"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).checkpoint())
+    texts = docs.select("doc_id", "text", "lang", "source").where(r"text rlike '\\S'")
+    # The limit bounds the broadcast side.
+    sample = texts.join(F.broadcast(chosen), "doc_id")
+    pool = texts.join(F.broadcast(chosen), "doc_id", "left_anti").select("text", "lang", "source")
 
     def run(text: str, lang: str | None, source: str | None) -> tuple:
         index, value = _features(text, lang, source)
@@ -100,16 +156,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 2000,
     label = table["label"].to_numpy().astype(float)
     rows = Rows.of(list(zip(table["idx"].to_numpy(), table["val"].to_numpy())) if len(label) else [])
     views = (_view(rows, 0, CONTENT), _view(rows, CONTENT, META))
-    held = (label >= 0) & (np.arange(len(label)) % 5 == 4)
-    told = [np.where(held, -1, label) for _ in views]  # what each view learns from; -1: nothing
-    weights: list = [None, None]
-    for _ in range(rounds):
-        weights = [fit_logistic(v, np.maximum(t, 0), s, 1e-5, 40, 0.3, (t >= 0).astype(float), w)
-                   for v, t, s, w in zip(views, told, (CONTENT, META), weights)]
-        p = [sigmoid(scores(v, w)) for v, w in zip(views, weights)]
-        for mine, other in ((0, 1), (1, 0)):
-            free = (label < 0) & (told[other] < 0)
-            told[other] = np.where(free & (p[mine] >= sure), 1, np.where(free & (p[mine] <= 1 - sure), 0, told[other]))
+    held = np.arange(len(label)) % 5 == 4
+    weights = [fit_logistic(v, label, s, 1e-5, 40, 0.3, (~held).astype(float)) for v, s in zip(views, (CONTENT, META))]
+    for _ in range(rounds - 1 if len(label) else 0):
+        for k, (more, told, count) in enumerate(_pseudo_labels(pool, weights, sure)):
+            weight = (~held).astype(float)
+            for value in (0, 1):  # pseudo-labels keep the balance of the true ones
+                own = told == value
+                count[own] *= weight[label == value].sum() / max(1, count[own].sum())
+            weights[k] = fit_logistic(_joined(views[k], more), np.append(label, told), (CONTENT, META)[k], 1e-5, 40, 0.3,
+                                      np.append(weight, count), weights[k])
     fits = [calibrate(scores(v, w)[held], label[held]) for v, w in zip(views, weights)]
     return QualityModel(*weights, scale=(fits[0][0], fits[1][0]), offset=(fits[0][1], fits[1][1]))
 

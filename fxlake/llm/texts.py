@@ -182,6 +182,14 @@ def _arrow_schema(df: DataFrame, schema: str) -> list[pa.Field]:
     return list(to_arrow_schema(StructType.fromDDL(schema)))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(column: str, modulus: int) -> Column:
     """Remainder of the CRC-32 of a column's text; NULL for a NULL column."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

@@ -6,7 +6,7 @@ import time
 import numpy as np
 import pytest
 
-from fxlake.llm import (language_id, licence_scan, mixing, quality_cotraining, quality_rules,
+from fxlake.llm import (language_id, licence_scan, mixing, near_duplicates, quality_cotraining, quality_rules,
                         secret_scan, toxicity, url_filter)
 from fxlake.llm.texts import map_rows, shingles, word_spans, lower_bytes
 
@@ -261,3 +261,29 @@ def test_related_licences_are_told_apart(spark, corpus):
     found = {r.doc_id: r.families for r in licence_scan.scan_licences(
         spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert {k: (text, found[k]) for k, text in rows} == {k: (text, notices[k % 100][1]) for k, text in rows}
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(9)), "a", 9, f"kept {k}", k) for k in range(20)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, source string, n_chars long, kept_key string, "
+                                                  "part long")
+    kept = near_duplicates.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(tuple(r) for r in kept.collect()) == rows
+    mixed = mixing.mix_documents(spark, docs, "").collect()
+    assert mixed and all(r.part == r.doc_id and r.kept_key == f"kept {r.doc_id}" for r in mixed)
+
+
+def test_pseudo_labels_add_up_whatever_the_partitions(spark):
+    # Made-up views: the text view is sure of every document, the page view of none.
+    docs = spark.createDataFrame([(f"text {k}", "en", "web") for k in range(50)], "text string, lang string, source string")
+    content, meta = np.zeros(quality_cotraining.CONTENT + 1), np.zeros(quality_cotraining.META + 1)
+    content[-1] = 9
+    first, second = (quality_cotraining._pseudo_labels(docs.repartition(n), [content, meta], 0.95) for n in (1, 7))
+    assert first[0][2].sum() == 0 and first[1][2].sum() == 50 and first[1][1].tolist() == [1]
+    mean = np.zeros(quality_cotraining.META)
+    for k in range(50):
+        index, value = quality_cotraining._features(f"text {k}", "en", "web")
+        np.add.at(mean, index[index >= quality_cotraining.CONTENT] - quality_cotraining.CONTENT,
+                  value[index >= quality_cotraining.CONTENT] / 50)
+    assert np.allclose(np.bincount(first[1][0].index, first[1][0].value, len(mean)), mean, atol=1e-5)
+    assert all(np.array_equal(a.value, b.value) for (a, _, _), (b, _, _) in zip(first, second))

@@ -32,6 +32,17 @@ def _repaired(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("raw_data", record).drop("_p", "_d")
 
 
+def _without_sure_key(raw: DataFrame) -> DataFrame:
+    """Raw rows that a repair could give a key that they do not have yet.
+
+    A record with a key and a code that is text keeps both in a repair, so the models have
+    its quote already. A code that looks like another JSON value may be one, and
+    be filled or spelt anew.
+    """
+    is_text = F.col("currency").rlike(r"^[^-0-9\[{]") & ~F.col("currency").isin("true", "false")
+    return type_records(raw, keep=("raw_data",)).where(~F.coalesce(F.col("quote_id").isNotNull() & is_text, F.lit(False)))
+
+
 def lost_quotes(raw: DataFrame, landing_files: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per quote that the staging model over ``raw`` lacks, from its newest record.
 
@@ -49,7 +60,7 @@ def lost_quotes(raw: DataFrame, landing_files: DataFrame, responses: DataFrame)
         F.concat(F.lit("landing/"), F.col("pair"), F.lit(".json")).alias("source_file"),
         F.col("pos").alias("row_pos"), F.col("requested_at").alias("inserted_at"),
         F.col("record").alias("raw_data"))
-    layers = (_repaired(raw.select(*columns)), _repaired(landed), answered)
+    layers = (_repaired(_without_sure_key(raw).select(*columns)), _repaired(landed), answered)
     found = None
     for rank, rows in enumerate(layers):
         rows = rows.withColumn("rank", F.lit(-rank))

@@ -63,3 +63,11 @@ def test_reload_uses_only_current_files(spark, data_root, scale):
                  for i, e in enumerate(doc if isinstance(doc, list) else [doc])]
     want = fact_quotes(spark.createDataFrame(rows, RAW_SCHEMA), sort=False)
     assert_same_rows(spark_rows(queries.reset_and_reload(spark, folder)), spark_rows(want))
+
+
+def test_only_records_that_a_repair_can_rekey_are_repaired(spark):
+    records = [quote("USD", "1704067200", "5"), quote("Ä", 1704067200, "5"), quote("", "1704067200", "5"),
+               quote(0, "1704067200", "5"), quote(False, "1704067200", "5"), quote([], "1704067200", "5"),
+               quote(1.5, "1704067200", "5"), quote("USD", 1.7e9, "5"), "no record"]
+    found = recovery._without_sure_key(raw_rows(spark, records))
+    assert sorted(r.row_pos for r in found.collect()) == [2, 3, 4, 5, 6, 7, 8]

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fxlake.operators.checks import Rule
 from fxlake.operators.series import checkpointed
-from fxlake.plans.history import fact_history
-from fxlake.plans.staging import STAGING_COLUMNS, type_records
+from fxlake.plans.history import fact_history, newest_in_load
+from fxlake.plans.staging import LINEAGE_COLUMNS, STAGING_COLUMNS, type_records
 
 _LOAD = ("loaded_at", "load_id")
 
@@ -27,12 +27,8 @@ def _load(at: str, number: str) -> Column:
 
 def staging_history(typed: DataFrame) -> DataFrame:
     """Staging rows with ``begin`` and ``end``, the loads between which they stood (no ``end``: they still do)."""
-    keyless = F.col("quote_id").isNull()
-    key = [F.col("quote_id"), *[F.when(keyless, F.col(c)) for c in ("load_id", "source_file", "row_pos")]]
-    in_load = Window.partitionBy(*key, "inserted_at", "load_id").orderBy(F.desc("source_file"), F.desc("row_pos"))
-    along = Window.partitionBy(*key).orderBy("inserted_at", "load_id")
+    newest, along = newest_in_load(typed)
     load = _load("inserted_at", "load_id")
-    newest = typed.withColumn("_r", F.row_number().over(in_load)).where(F.col("_r") == 1)
     # A keyless row delivered again under the same load number stays the row that it was, in its newest copy.
     return newest.select(*STAGING_COLUMNS, load.alias("begin"), F.lead(load).over(along).alias("end"))
 
@@ -57,7 +53,8 @@ def _failure_changes(model: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                     F.struct(F.col("end").alias("load"), F.lit(-1).alias("step")))
     events = (model.select(F.explode(F.array_compact(F.array(*touched))).alias("t"), steps.alias("steps"))
               .select("t.*", F.inline("steps")).where(F.col("load").isNotNull())
-              .groupBy("rule_id", "limit", "value", "load").agg(F.sum("step").alias("step")))
+              .groupBy("rule_id", "limit", "value", "load").agg(F.sum("step").alias("step"))
+              .where("step <> 0"))  # mostly rows that a load replaced by their next version
     upto = F.sum("step").over(Window.partitionBy("rule_id", "value").orderBy("load"))
 
     def failures(rows: Column) -> Column:  # every NULL fails; else a value fails once, beyond its limit
@@ -74,7 +71,7 @@ def check_history(raw: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A load is a distinct (``inserted_at``, ``load_id``). ``failures`` is what the check
     report gives on the models after it, ``change`` the difference to the load before.
     """
-    typed = checkpointed(type_records(raw))
+    typed = checkpointed(type_records(raw).select(*STAGING_COLUMNS, *LINEAGE_COLUMNS))
     models = {
         "staging": staging_history(typed),
         "fact": fact_history(typed).withColumns({
